@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillticker.operators.sequences import (DEFAULT_CHUNK_SECONDS,
+from tillticker.operators.sequences import (DEFAULT_CHUNK_ROWS,
                                             drop_lookback_helpers,
                                             with_lookback)
 from tillticker.schemas import ARRIVAL_ORDER
@@ -27,7 +27,7 @@ def percent_change(x, mean) -> Column:
 def trade_statistics(trades: DataFrame, key: str = "record_key", price: str = "sharePrice",
                      volume: str = "shares", lookback: int = LOOKBACK,
                      order: Sequence[str] = ARRIVAL_ORDER,
-                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per-trade statistics for every keyed trade (null keys dropped).
 
     Adds ``trade_number`` (j, from 1 in ``order``),
@@ -37,7 +37,7 @@ def trade_statistics(trades: DataFrame, key: str = "record_key", price: str = "s
     j-20..j-1, 0.0 while j <= 20, null when that mean is 0).
     """
     keyed = trades.where(F.col(key).isNotNull())
-    frame, parts = with_lookback(keyed, key, lookback, order, chunk_seconds)
+    frame, parts = with_lookback(keyed, key, lookback, order, chunk_rows)
     w = Window.partitionBy(*parts).orderBy("seq")
     cur = w.rowsBetween(-(lookback - 1), 0)
     prev = w.rowsBetween(-lookback, -1)

@@ -17,24 +17,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillticker.functions.times import epoch_bucket
 from tillticker.schemas import ARRIVAL_ORDER
 
-# Default chunk: one minute of broker time.  The time span of a log does
-# not grow with its volume, so chunks per key stay bounded while a hot
-# key's records spread over many tasks.
-DEFAULT_CHUNK_SECONDS = 60
+# Records per chunk a key aims at: chunks are sized per key from its
+# record count and time span, so a hot key is cut into many chunks while a
+# quiet key stays in one; look-back copies stay a small fraction of a chunk.
+DEFAULT_CHUNK_ROWS = 4096
 
 _KN, _KNULL, _CHUNK = "_seq_key", "_seq_key_null", "_seq_chunk"
 PARTS = [_KN, _KNULL]
 
 
-def _keyed(df: DataFrame, key: str, order: Sequence[str], chunk_seconds: int) -> DataFrame:
-    # Null keys form a group of their own; a (value, is-null) pair keeps
-    # the grouping columns non-null so equi-joins can use them directly.
-    return (df.withColumn(_KN, F.coalesce(F.col(key).cast("string"), F.lit("")))
-              .withColumn(_KNULL, F.col(key).isNull())
-              .withColumn(_CHUNK, epoch_bucket(order[0], chunk_seconds)))
+def _keyed(df: DataFrame, key: str, order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Add the grouping columns and each row's time chunk within its key.
+
+    Null keys form a group of their own; a (value, is-null) pair keeps the
+    grouping columns non-null so equi-joins can use them directly.  The
+    chunk width of a key is its time span divided by its record count over
+    ``chunk_rows``; the per-key figures come from a map-side combined
+    aggregate, and the join that brings them back is broadcast or, for
+    many keys, split by adaptive execution where a key is skewed.
+    """
+    d = (df.withColumn(_KN, F.coalesce(F.col(key).cast("string"), F.lit("")))
+           .withColumn(_KNULL, F.col(key).isNull())
+           .withColumn("_seq_us", F.unix_micros(F.col(order[0]))))
+    per_key = (d.groupBy(*PARTS)
+               .agg(F.count(F.lit(1)).alias("_seq_rows"), F.min("_seq_us").alias("_seq_lo"),
+                    F.max("_seq_us").alias("_seq_hi"))
+               .select(*PARTS, "_seq_lo",
+                       F.ceil((F.col("_seq_hi") - F.col("_seq_lo") + 1)
+                              / F.ceil(F.col("_seq_rows") / F.lit(chunk_rows))).alias("_seq_width")))
+    return (d.join(per_key, PARTS, "inner")
+             .withColumn(_CHUNK, F.floor((F.col("_seq_us") - F.col("_seq_lo")) / F.col("_seq_width"))
+                         .cast("long"))
+             .drop("_seq_us", "_seq_lo", "_seq_width"))
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
@@ -43,14 +59,15 @@ def _drop_helpers(df: DataFrame) -> DataFrame:
 
 def running_sum(df: DataFrame, key: str, value: str, out: str,
                 order: Sequence[str] = ARRIVAL_ORDER,
-                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's records up to and
     including this one, in ``order`` (whose first column is a time).
 
     Exact: each record's total is its chunk's starting total plus the
-    running sum inside the chunk.
+    running sum inside the chunk.  Records with equal times share a chunk,
+    so ``order`` stays a total order inside each chunk.
     """
-    d = _keyed(df, key, order, chunk_seconds)
+    d = _keyed(df, key, order, chunk_rows)
     local = Window.partitionBy(*PARTS, _CHUNK).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_seq_local", F.sum(value).over(local))
@@ -66,7 +83,7 @@ def running_sum(df: DataFrame, key: str, value: str, out: str,
 
 def with_lookback(df: DataFrame, key: str, lookback: int,
                   order: Sequence[str] = ARRIVAL_ORDER,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> tuple[DataFrame, list[str]]:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, list[str]]:
     """Prepare a key's records for windows over its last ``lookback`` records.
 
     Returns ``(frame, partition_cols)``.  ``frame`` holds every input row
@@ -77,7 +94,7 @@ def with_lookback(df: DataFrame, key: str, lookback: int,
     with a frame reaching at most ``lookback`` rows back then sees exactly
     what a window over the whole key would; drop the carried rows after.
     """
-    d = _keyed(df, key, order, chunk_seconds)
+    d = _keyed(df, key, order, chunk_rows)
     in_chunk = Window.partitionBy(*PARTS, _CHUNK)
     d = (d.withColumn("_seq_local", F.row_number().over(in_chunk.orderBy(*order)))
           .withColumn("_seq_n", F.count(F.lit(1)).over(in_chunk)))
