@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillticker.functions.times import epoch_bucket_start, trade_time
-from tillticker.operators import aggregates, analytics, asof, tables, windows
+from tillticker.functions.times import epoch_bucket
+from tillticker.operators import aggregates, analytics, asof, history, tables, windows
 from tillticker.schemas import ARRIVAL_ORDER
 from tillticker.sources.logs import read_log
 
@@ -150,6 +151,25 @@ def industry_leaderboard_feed(spark: SparkSession, source_dir: str, k: int = LEA
     return aggregates.leaderboard_text(top_symbols_per_industry(spark, source_dir, k))
 
 
+def leaderboard_history(spark: SparkSession, source_dir: str,
+                        interval_seconds: int = TABLE_COMMIT_SECONDS,
+                        k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """Every published leaderboard: per industry and commit interval in
+    which one of its symbols traded, the text of the top ``k`` over all
+    trades up to the interval's end.  A symbol's industry is its first."""
+    t = trades(spark, source_dir).where(F.col("symbol").isNotNull())
+    industry = (aggregates.volume_by_symbol(t).where(F.col("industry").isNotNull())
+                .select("symbol", "industry"))
+    deltas = (t.withColumn("_k", epoch_bucket("record_ts", interval_seconds))
+              .groupBy("symbol", "_k").agg(F.sum(F.col("shares").cast("long")).alias("shares"))
+              .join(industry, "symbol", "inner"))
+    ranked = history.ranking_history(deltas, "industry", "symbol", "shares", "_k", k)
+    text = aggregates.leaderboard_text(ranked, extra_group=["_k"])
+    return text.select("industry",
+                       F.timestamp_micros(F.col("_k") * F.lit(int(interval_seconds) * 1_000_000))
+                       .alias("interval_start"), "leaderboard")
+
+
 # ------------------------------------------------------------ trade counts
 
 def trade_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
