@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillticker.session import reuse
+
 
 def _levels(span: int) -> int:
     return max(1, int(span - 1).bit_length() + 1)
@@ -33,6 +35,7 @@ def ranking_history(deltas: DataFrame, group: str, item: str, value: str, interv
     value) for ranks 1..k, ordered by value descending, ties to the
     smaller item.
     """
+    deltas = reuse(deltas)
     bounds = deltas.agg(F.min(interval).alias("lo"), F.max(interval).alias("hi")).first()
     if bounds["lo"] is None:
         return deltas.sparkSession.createDataFrame(
@@ -50,32 +53,25 @@ def ranking_history(deltas: DataFrame, group: str, item: str, value: str, interv
     # j in [ceil(a / 2^h), floor(b / 2^h) - 1]; a node belongs to the
     # tiling when its parent is not fully inside.  Only the two end nodes
     # of each level can qualify.
-    def tiles(a, b):
-        def at_level(h):
-            size = F.pow(F.lit(2), h).cast("long")
-            jl = F.floor((a + size - 1) / size).cast("long")
-            jr = (F.floor(b / size) - 1).cast("long")
-            def keep(j):
-                p = F.floor(j / 2).cast("long")
-                parent_inside = (2 * p >= jl) & (2 * p + 1 <= jr)
-                return F.when((j >= jl) & (j <= jr) & ~parent_inside,
-                              F.struct(h.cast("int").alias("h"), j.alias("j")))
-            return F.array(keep(jl), keep(jr))
-        nodes = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at_level))
-        return F.array_distinct(F.filter(nodes, lambda n: n.isNotNull()))
-
-    placed = steps.select(group, item, F.col("_total").alias(value),
-                          F.explode(tiles(F.col("_x"), F.col("_next"))).alias("_node"))
-    node_rank = Window.partitionBy(group, "_node").orderBy(F.col(value).desc(), F.col(item).asc())
+    per_level = (steps.select(group, item, F.col("_total").alias(value), "_x", "_next",
+                              F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_h"))
+                 .withColumn("_jl", F.expr("shiftright(_x + shiftleft(1L, _h) - 1, _h)"))
+                 .withColumn("_jr", F.expr("shiftright(_next, _h) - 1")))
+    ends = per_level.select(group, item, value, "_h", "_jl", "_jr",
+                            F.explode(F.array("_jl", "_jr")).alias("_j"))
+    parent_inside = (F.expr("2 * shiftright(_j, 1)") >= F.col("_jl")) & \
+                    (F.expr("2 * shiftright(_j, 1) + 1") <= F.col("_jr"))
+    placed = (ends.where((F.col("_j") >= F.col("_jl")) & (F.col("_j") <= F.col("_jr")) & ~parent_inside)
+              .dropDuplicates([group, item, "_h", "_j"])
+              .select(group, item, value, "_h", "_j"))
+    node_rank = Window.partitionBy(group, "_h", "_j").orderBy(F.col(value).desc(), F.col(item).asc())
     node_top = (placed.withColumn("_r", F.row_number().over(node_rank))
                 .where(F.col("_r") <= k).drop("_r"))
 
     queries = deltas.select(group, (F.col(interval) - F.lit(lo)).cast("long").alias("_x")).distinct()
-    paths = queries.select(group, "_x", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(levels)),
-        lambda h: F.struct(h.cast("int").alias("h"),
-                           F.floor(F.col("_x") / F.pow(F.lit(2), h)).cast("long").alias("j")))).alias("_node"))
-    candidates = paths.join(node_top, [group, "_node"], "inner")
+    paths = (queries.select(group, "_x", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_h"))
+             .withColumn("_j", F.expr("shiftright(_x, _h)")))
+    candidates = paths.join(node_top, [group, "_h", "_j"], "inner")
     rank = Window.partitionBy(group, "_x").orderBy(F.col(value).desc(), F.col(item).asc())
     return (candidates.withColumn("rank", F.row_number().over(rank))
             .where(F.col("rank") <= k)

@@ -65,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root.rstrip("/")
+
+
+def reuse(df):
+    """Materialize ``df`` once when several later steps read it.
+
+    With a checkpoint folder configured the rows are written there and the
+    lineage is cut, which also survives the loss of executors; without one
+    the plan is simply recomputed by each reader.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
