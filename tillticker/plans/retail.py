@@ -4,6 +4,7 @@ electronics purchases correlated within twenty minutes."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,3 +192,28 @@ def fan_out_rows(df: DataFrame) -> DataFrame:
 def retail_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which outputs each masked purchase feeds, with its output key."""
     return fan_out_rows(purchases(spark, source_dir)).select("output", "record_offset", "record_key")
+
+
+def _reward_totals(rows, states):
+    """Caller function of the stateful map: running reward points per
+    customer, over many customers at once (rows sorted by customer and
+    arrival)."""
+    null = "\u0000null"
+    keys = rows["customerId"].fillna(null)
+    start = keys.map(dict(zip(states["customerId"].fillna(null), states["total"]))).fillna(0).astype("int64")
+    running = rows["rewardsPoints"].astype("int64").groupby(keys, sort=False).cumsum() + start
+    out = rows[["record_offset", "customerId", "rewardsPoints"]].assign(totalRewardPoints=running)
+    last = out.groupby(keys, sort=False).tail(1)
+    return out, pd.DataFrame({"customerId": last["customerId"], "total": last["totalRewardPoints"]})
+
+
+def custom_stateful_map(spark: SparkSession, source_dir: str, slice_rows: int = 10_000_000,
+                        slice_seconds: int | None = None) -> DataFrame:
+    """A caller's stateful function run per customer in arrival order: here
+    the running reward points, kept as one long of state per customer."""
+    from tillticker.operators.stateful import stateful_map
+    pts = purchases(spark, source_dir).select("record_ts", "record_partition", "record_offset",
+                                              "customerId", amount().cast("long").alias("rewardsPoints"))
+    return stateful_map(pts, "customerId", _reward_totals,
+                        "record_offset long, customerId string, rewardsPoints long, totalRewardPoints long",
+                        "customerId string, total long", slice_rows=slice_rows, slice_seconds=slice_seconds)
