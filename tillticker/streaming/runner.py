@@ -48,9 +48,11 @@ def drain(query: StreamingQuery, timeout_s: float = 600) -> dict:
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows dropped as too late, summed over the query's recent progress."""
-    total = 0
+    """Rows dropped as too late, summed over the query's recent progress
+    (once per batch), as Spark's state operators count them: rows reaching
+    the operator, which can be partial aggregates of the late records."""
+    per_batch = {}
     for p in query.recentProgress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", []) or [])
+        per_batch[p.get("batchId")] = dropped
+    return sum(per_batch.values())
