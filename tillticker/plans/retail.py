@@ -175,18 +175,30 @@ def purchase_correlation_feed(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fan_out_rows(df: DataFrame) -> DataFrame:
-    """One row per (output, record) of the retail fan-out, with the 64-bit
-    time key on expensive purchases.  Built from a single scan: each
-    record is expanded into the outputs it feeds."""
+    """One row per (output, record) of the retail fan-out, built from a
+    single scan: each masked purchase is expanded into the outputs it
+    feeds.  Beside the purchase columns each row carries the payload
+    columns of its output: ``item``, ``date``, ``amount`` for patterns and
+    the reward columns for rewards (null elsewhere), and the 64-bit time
+    key on expensive purchases."""
     m = masked(df)
     branch = routing.department_branch()
     outs = F.array_compact(F.array(
         F.lit("purchases"), F.lit("patterns"), F.lit("rewards"),
         F.when(F.col("price") > F.lit(EXPENSIVE_UNIT_PRICE), F.lit("expensive_purchases")),
         branch))
-    return (m.select("*", F.explode(outs).alias("output"))
-            .withColumn("record_key", F.when(F.col("output") == "expensive_purchases",
-                                             epoch_millis("purchaseDate"))))
+    exploded = m.select("*", F.explode(outs).alias("output"))
+    is_ = lambda name: F.col("output") == F.lit(name)
+    return exploded.select(
+        "*",
+        F.when(is_("expensive_purchases"), epoch_millis("purchaseDate")).alias("record_key"),
+        F.when(is_("patterns"), F.col("itemPurchased")).alias("item"),
+        F.when(is_("patterns"), F.col("purchaseDate")).alias("date"),
+        F.when(is_("patterns"), amount()).alias("amount"),
+        F.when(is_("rewards"), amount()).alias("purchaseTotal"),
+        F.when(is_("rewards"), amount().cast("long")).alias("rewardsPoints"),
+        F.when(is_("rewards"), amount().cast("long")).alias("totalRewardPoints"),
+        F.when(is_("rewards"), F.lit(0)).alias("daysFromLastPurchase"))
 
 
 def retail_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
