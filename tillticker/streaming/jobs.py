@@ -304,3 +304,127 @@ def message_ingest_stream(raw: DataFrame, out_root: str, checkpoint: str,
             dec.unpersist()
 
     return start_batches(unique, batch, checkpoint, "append", trigger)
+
+
+# ------------------------------------------------------------- alert ticks
+
+ALERT_OUT = ("record_key string, tick timestamp, trades long, currentPrice double, currentShareVolume int, "
+             "currentAveragePrice double, currentAverageVolume double, priceDifferential double, "
+             "shareDifferential double")
+ALERT_STATE = SNAPSHOT_STATE + ", next_tick_ms long"
+
+
+def _alert_rows(key, n, p, v, tick, threshold):
+    ap, pdiff = _stats(p, n)
+    av, vdiff = _stats(v, n)
+    alert = (pdiff is not None and pdiff >= threshold) or (vdiff is not None and vdiff >= threshold)
+    if not alert:
+        return pd.DataFrame(columns=[c.split()[0] for c in ALERT_OUT.split(", ")])
+    return pd.DataFrame([{"record_key": key, "tick": tick, "trades": n, "currentPrice": float(p[-1]),
+                          "currentShareVolume": int(v[-1]), "currentAveragePrice": ap,
+                          "currentAverageVolume": av, "priceDifferential": pdiff,
+                          "shareDifferential": vdiff}])
+
+
+def alert_ticks(trades: DataFrame, interval_seconds: int = 10, threshold: float = 0.02) -> DataFrame:
+    """Every ``interval_seconds`` of wall-clock time, one row per key whose
+    current differential reaches ``threshold``, changed or not.
+
+    Each key keeps its twenty-one latest prices and volumes as state and a
+    processing-time timeout that is re-armed whenever it fires, so idle
+    keys keep alerting; input only updates the state.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout as Timeout
+    interval_ms = int(interval_seconds) * 1000
+
+    empty = [c.split()[0] for c in ALERT_OUT.split(", ")]
+
+    def call(key, pdfs, state):
+        # A processing-time timeout lasts only until the next call for the
+        # key, so every call re-arms it for the key's next tick; ticks stay
+        # ``interval_seconds`` apart however often trades arrive.
+        import time as _time
+        now_ms = int(_time.time() * 1000)
+        if state.hasTimedOut:
+            n, prices, volumes, next_tick = state.get
+            # The tick that passed: ticks sit on a fixed epoch-aligned
+            # schedule, so every key reports the same tick times.
+            due = (now_ms // interval_ms) * interval_ms
+            next_tick = due + interval_ms
+            state.update((n, prices, volumes, next_tick))
+            state.setTimeoutDuration(max(1, next_tick - now_ms))
+            import datetime as _dt
+            tick = _dt.datetime.fromtimestamp(due / 1000, _dt.timezone.utc).replace(tzinfo=None)
+            yield _alert_rows(key[0], int(n), np.asarray(prices, dtype=float), np.asarray(volumes, dtype=float),
+                              tick, threshold)
+            return
+        pdf = _sorted(pdfs)
+        first_tick = (now_ms // interval_ms + 1) * interval_ms
+        n0, prices, volumes, next_tick = state.get if state.exists else (0, [], [], first_tick)
+        p = np.concatenate([np.asarray(prices or [], dtype=float), pdf["sharePrice"].to_numpy(dtype=float)])
+        v = np.concatenate([np.asarray(volumes or [], dtype=float), pdf["shares"].to_numpy(dtype=float)])
+        keep = LOOKBACK + 1
+        state.update((int(n0) + len(pdf), p[-keep:].tolist(), v[-keep:].tolist(), int(next_tick)))
+        state.setTimeoutDuration(max(1, int(next_tick) - now_ms))
+        yield pd.DataFrame(columns=empty)
+
+    keyed = trades.where(F.col("record_key").isNotNull()).select(*ARRIVAL_ORDER, "record_key",
+                                                                  "sharePrice", "shares")
+    return keyed.groupBy("record_key").applyInPandasWithState(
+        call, ALERT_OUT, ALERT_STATE, "append", Timeout.ProcessingTimeTimeout)
+
+
+def alert_ticks_stream(trades: DataFrame, out_path: str, checkpoint: str, interval_seconds: int = 10,
+                       threshold: float = 0.02) -> StreamingQuery:
+    """Alert rows appended to files under ``out_path``; the trigger runs a
+    micro-batch every ``interval_seconds`` so the timeouts fire on time."""
+    return start_files(alert_ticks(trades, interval_seconds, threshold), out_path, checkpoint,
+                       trigger={"processingTime": f"{int(interval_seconds)} seconds"})
+
+
+# ------------------------------------------------------------ news lookup
+
+def latest_news_stream(news: DataFrame, out_root: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """The news table by industry, merged per batch (a null headline
+    deletes the industry's news)."""
+    value_cols = ["headline", "record_offset"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        payload = F.struct(F.col("headline").isNull().alias("deleted"), *value_cols)
+        updates = (df.where(F.col("record_key").isNotNull()).groupBy("record_key")
+                   .agg(F.max_by(payload, tables.arrival()).alias("u")).select("record_key", "u.*"))
+        previous = snapshots.read_latest(df.sparkSession, out_root, NEWS_SNAPSHOT, below=batch_id)
+        snapshots.write_version(tables.merge_snapshot(previous, updates, "record_key", value_cols),
+                                out_root, batch_id)
+
+    return start_batches(news, batch, checkpoint, "append", trigger)
+
+
+NEWS_SNAPSHOT = "record_key string, headline string, record_offset long"
+
+
+def news_lookup_stream(trades: DataFrame, news_root: str, out_root: str, checkpoint: str,
+                       lateness: str = "24 hours", seconds: int = 20_000,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Each windowed count update joined, as it is emitted, with the news
+    table as it stands at that moment (the newest complete version written
+    by ``latest_news_stream``).  Updates land under ``batch=<id>``."""
+    from tillticker.plans.market import news_report
+    rows = (trades.where(F.col("industry").isNotNull())
+            .select("customerId", F.col("symbol").alias("stockTicker"), "industry",
+                    trade_time().alias("event_time")).withWatermark("event_time", lateness))
+    w = F.window("event_time", f"{int(seconds)} seconds")
+    counts = (rows.groupBy(*SUMMARY_KEY, w.alias("window")).agg(F.count(F.lit(1)).alias("summaryCount"))
+              .select(*SUMMARY_KEY, F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "summaryCount"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        news = snapshots.read_latest(df.sparkSession, news_root, NEWS_SNAPSHOT).select(
+            F.col("record_key").alias("industry"), F.col("headline").alias("news"))
+        out = (df.join(news, "industry", "left")
+               .select(*SUMMARY_KEY, "window_start", "window_end", "summaryCount", "news",
+                       news_report().alias("report"), F.lit(batch_id).alias("update_batch")))
+        out.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+
+    return start_batches(counts, batch, checkpoint, "update", trigger)
