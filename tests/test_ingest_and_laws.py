@@ -89,3 +89,20 @@ def test_asof_lookup_matches_brute_force(spark):
            asof.asof_lookup(probes, "industry", "u", updates, "record_key", ["headline"],
                             chunk_seconds=60).collect()}
     assert got == {1: None, 2: "h1", 3: "h1", 4: "h3", 5: "h4", 6: "j1", 7: None, 8: None, 9: None}
+
+
+def test_keyed_records_round_trip(spark, small_dir, scratch):
+    from tillticker.plans import ingest as ing
+    from tillticker.sources.topics import write_keyed_files
+    rows = ing.write_keyed_records(spark, small_dir)
+    write_keyed_files(rows.select("key", "value"), f"{scratch}/topic")
+    back = spark.read.parquet(f"{scratch}/topic")
+    decoded = back.select(F.conv(F.hex("key"), 16, 10).alias("k"))
+    assert back.count() == rows.count()
+    want = ing.expensive(ing.masked(ing.purchases(spark, small_dir))).where(F.col("record_key").isNotNull())
+    got = {int(r[0]) for r in decoded.where(F.col("k").isNotNull()).collect()}
+    assert got == {r[0] for r in want.select("record_key").collect()}
+    parsed = back.select(F.from_json("value", "customerId string, creditCardNumber string, purchaseDate string")
+                         .alias("j"))
+    assert parsed.where(F.col("j.creditCardNumber").rlike(r"^[0-9]")).count() == 0
+    assert parsed.where(~F.col("j.purchaseDate").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")).count() == 0

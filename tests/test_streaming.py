@@ -99,3 +99,28 @@ def test_late_counts_drop_only_late_rows(spark, scratch):
     assert sorted((r["window_start"], r["summaryCount"]) for r in got.collect()) == [
         (BASE, 1), (BASE + dt.timedelta(seconds=1000), 2)]
     assert dropped_by_watermark(query) >= 1
+
+
+def test_retail_fan_out_stream_writes_each_record_once(spark, scratch, small_dir):
+    from tillticker.plans import retail
+    from tillticker.sources.logs import read_log
+    landing = f"{scratch}/landing"
+    log = read_log(spark, small_dir, "purchase_log")
+    log.where("record_offset % 2 = 0").coalesce(1).write.mode("append").parquet(landing)
+    start = lambda s: jobs.retail_fan_out_stream(s, f"{scratch}/out", f"{scratch}/ckpt")
+    run(spark, landing, "purchase_log", start)
+    log.where("record_offset % 2 = 1").coalesce(1).write.mode("append").parquet(landing)
+    run(spark, landing, "purchase_log", start)
+    got = spark.read.parquet(f"{scratch}/out").select("output", "record_offset", "record_key")
+    want = retail.retail_fan_out(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_read_lines_splits_at_first_colon(spark, scratch):
+    from tillticker.sources.lines import read_lines
+    path = f"{scratch}/news.dat"
+    with open(path, "w", encoding="utf-8") as f:
+        # Lines made up for the test.
+        f.write('energy:"Oil: up" today\nnokey\n:empty key\n')
+    got = [(r["record_key"], r["value"]) for r in read_lines(spark, path, keyed=True).orderBy("line_order").collect()]
+    assert got == [("energy", '"Oil: up" today'), (None, "nokey"), ("", "empty key")]

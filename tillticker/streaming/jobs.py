@@ -428,3 +428,19 @@ def news_lookup_stream(trades: DataFrame, news_root: str, out_root: str, checkpo
         out.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
 
     return start_batches(counts, batch, checkpoint, "update", trigger)
+
+
+# ------------------------------------------------------------- retail fan-out
+
+def retail_fan_out_stream(purchases: DataFrame, out_root: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Six retail outputs from one read of the purchase stream: each batch
+    is masked once and written, partitioned by output, under its batch id
+    (a replayed batch rewrites the same folder, so nothing doubles)."""
+    from tillticker.plans.retail import fan_out_rows
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        (fan_out_rows(df).write.mode("overwrite").partitionBy("output")
+         .parquet(f"{out_root}/batch={batch_id}"))
+
+    return start_batches(purchases, batch, checkpoint, "append", trigger)
