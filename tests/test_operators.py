@@ -210,3 +210,34 @@ def test_correlated_purchase_merge(spark):
     r = df.select(*joins.correlated_purchase()).first()
     assert r["customerId"] == "c" and r["itemsPurchased"] == ["tv"] and r["totalAmount"] == 9.0
     assert r["firstPurchaseTime"] == ts(0) and r["secondPurchaseTime"] == ts(60)
+
+
+@pytest.mark.parametrize("chunk_seconds", [7, 30, 86_400])
+def test_chunked_sessions_equal_one_pass(spark, chunk_seconds):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 3 else rnd.choice(["a", "b", None])
+        rows.append((key, ts(rnd.randint(0, 400))))
+    rows += [("edge", ts(0)), ("edge", ts(20)), ("edge", ts(40)), ("edge", ts(61))]
+    df = spark.createDataFrame(rows, "key string, event_time timestamp")
+    got = [tuple(r) for r in windows.session_counts(df, ["key"], gap_seconds=20,
+                                                    chunk_seconds=chunk_seconds).collect()]
+    # One pass per key, in Python.
+    by_key = {}
+    for k, t in rows:
+        by_key.setdefault(k, []).append(t)
+    want = []
+    for k, times in by_key.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > 20:
+                want.append((k, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.append((k, start, prev, n))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
