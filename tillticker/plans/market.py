@@ -109,8 +109,9 @@ def share_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trade_summary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each trade's summary key (customer, ticker, industry); the customer
-    and company names are never filled by the source."""
+    """Each trade's summary key (customer, ticker, industry).  The summary
+    record also has customer and company name fields, which no feed fills;
+    they stay null."""
     return trades(spark, source_dir).select(
         "record_offset", "customerId", F.col("symbol").alias("stockTicker"), "industry",
         F.lit(None).cast("string").alias("customerName"),
