@@ -57,13 +57,16 @@ def test_latest_ticker_delete_then_set(spark, scratch):
     rows1 = [(1, 0, BASE, "A", (1.0, "A")), (2, 0, BASE, "B", (2.0, "B")), (3, 0, BASE, None, (9.0, "X"))]
     rows2 = [(4, 0, BASE + dt.timedelta(seconds=1), "A", None), (5, 0, BASE + dt.timedelta(seconds=2), "B", None)]
     rows3 = [(6, 0, BASE + dt.timedelta(seconds=3), "A", (0.0, "A"))]
-    start = lambda s: jobs.latest_ticker_stream(s, f"{scratch}/out", f"{scratch}/ckpt")
+    start = lambda s: jobs.latest_ticker_stream(s, f"{scratch}/out", f"{scratch}/ckpt",
+                                                changes_root=f"{scratch}/changes")
     for rows in (rows1, rows2, rows3):
         land(spark, landing, "ticker_updates", rows)
         run(spark, landing, "ticker_updates", start)
     got = snapshots.read_latest(spark, f"{scratch}/out", "record_key string, price double, symbol string, "
                                                           "record_offset long").collect()
     assert [tuple(r) for r in got] == [("A", 0.0, "A", 6)]
+    changes = sorted((r["batch"], r["record_key"], r["deleted"]) for r in spark.read.parquet(f"{scratch}/changes").collect())
+    assert changes == [(0, "A", False), (0, "B", False), (1, "A", True), (1, "B", True), (2, "A", False)]
 
 
 def test_running_rewards_keep_totals(spark, scratch):

@@ -59,8 +59,15 @@ def tap_log_lines(spark: SparkSession, source_dir: str, topic: str = "family_nam
 
 
 def tap(df: DataFrame, name: str, key: str, value: str) -> tuple[DataFrame, DataFrame]:
-    """Pass ``df`` on unchanged and give its log lines beside it."""
-    return df, df.select(tap_line(name, key, value).alias("line"))
+    """Pass ``df`` on unchanged and give its log lines beside it.
+
+    The passed-on rows also carry a named observation (rows seen, null
+    keys), readable from the query's progress on streams or from an
+    ``Observation`` in batch, so a tap costs no extra pass over the data.
+    """
+    observed = df.observe(name, F.count(F.lit(1)).alias("rows"),
+                          F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
+    return observed, df.select(tap_line(name, key, value).alias("line"))
 
 
 def split_key_value(value="value", sep: str = ":") -> list[Column]:

@@ -88,9 +88,15 @@ def top_symbols_stream(trades: DataFrame, totals_root: str, ranking_root: str, c
 # ------------------------------------------------------------- ticker table
 
 def latest_ticker_stream(ticks: DataFrame, out_root: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, changes_root: str | None = None) -> StreamingQuery:
     """The latest-price table, merged per batch: changed keys upserted,
-    deleted keys removed, untouched keys kept."""
+    deleted keys removed, untouched keys kept.
+
+    With ``changes_root`` each batch also writes the table's changes (one
+    row per changed key, deletes flagged) under ``batch=<id>``; with a
+    processing-time trigger of the commit interval that is the table's
+    change stream, at most one change per key per interval.
+    """
     value_cols = ["price", "symbol", "record_offset"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -102,6 +108,11 @@ def latest_ticker_stream(ticks: DataFrame, out_root: str, checkpoint: str,
         previous = snapshots.read_latest(df.sparkSession, out_root, schema, below=batch_id)
         merged = tables.merge_snapshot(previous, updates, "record_key", value_cols)
         snapshots.write_version(merged, out_root, batch_id)
+        if changes_root:
+            (snapshots.read_latest(df.sparkSession, out_root, schema)
+             .join(updates.select("record_key", "deleted"), "record_key", "right")
+             .select("record_key", "price", "symbol", "deleted")
+             .write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id}"))
 
     flat = ticks.select(*ARRIVAL_ORDER, "record_key", F.col("tick.price").alias("price"),
                         F.col("tick.symbol").alias("symbol"), F.col("tick").isNull().alias("is_delete"))
