@@ -106,3 +106,23 @@ def test_keyed_records_round_trip(spark, small_dir, scratch):
                          .alias("j"))
     assert parsed.where(F.col("j.creditCardNumber").rlike(r"^[0-9]")).count() == 0
     assert parsed.where(~F.col("j.purchaseDate").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")).count() == 0
+
+
+def test_saved_snapshot_merge_is_repeatable(spark, small_dir, scratch):
+    from tillticker.streaming import snapshots
+    t = market.ticks(spark, small_dir)
+    lo, hi = market._time_range(t)
+    t1, t2 = lo + (hi - lo) / 3, lo + (hi - lo) * 2 / 3
+    root = f"{scratch}/snap"
+    snapshots.write_version(market.latest_ticker(spark, small_dir, t1), root, 0)
+    first = market.merge_saved_ticker_snapshot(spark, small_dir, root, t1, t2).collect()
+    again = market.merge_saved_ticker_snapshot(spark, small_dir, root, t1, t2).collect()
+    want = market.latest_ticker(spark, small_dir, t2).collect()
+    assert sorted(first) == sorted(again) == sorted(want)
+
+
+def test_read_and_commit_reads_nothing_twice(spark, small_dir, scratch):
+    first = market.read_and_commit(spark, small_dir, f"{scratch}/marks", f"{scratch}/out")
+    assert first.count() == market.trades(spark, small_dir).count()
+    second = market.read_and_commit(spark, small_dir, f"{scratch}/marks", f"{scratch}/out")
+    assert second.count() == 0

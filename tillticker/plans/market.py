@@ -305,8 +305,8 @@ def from_saved_position(df: DataFrame, marks: Mapping[int, int] | DataFrame | No
         marks_df = spark.createDataFrame(rows, "record_partition int, mark long")
     else:
         marks_df = marks.select("record_partition", "mark")
-    joined = df.join(F.broadcast(marks_df), "record_partition", "left") if isinstance(marks, Mapping) or marks is None \
-        else df.join(marks_df, "record_partition", "left")
+    # One mark per source partition: a bounded table, broadcast to the scan.
+    joined = df.join(F.broadcast(marks_df), "record_partition", "left")
     unmarked_ok = F.lit(policy == "earliest")
     keep = F.when(F.col("mark").isNull(), unmarked_ok).otherwise(F.col("record_offset") > F.col("mark"))
     return joined.where(keep).drop("mark")
@@ -323,3 +323,44 @@ def resume_from_saved_position(spark: SparkSession, source_dir: str,
 def next_marks(read: DataFrame) -> DataFrame:
     """Marks to save after a read: the largest offset read per partition."""
     return read.groupBy("record_partition").agg(F.max("record_offset").alias("mark"))
+
+
+def merge_saved_ticker_snapshot(spark: SparkSession, source_dir: str, snapshot_root: str, t1, t2) -> DataFrame:
+    """Merge the ticker updates in (t1, t2] into the snapshot saved under
+    ``snapshot_root`` (its newest version, which must be the table as of
+    ``t1``) and save the result as the version named by ``t2``.  Running
+    the same merge again rewrites the same version with the same rows."""
+    from tillticker.streaming import snapshots
+    schema = "record_key string, price double, symbol string, record_offset long"
+    t2_version = int(_dt.datetime.timestamp(_as_utc(t2)) * 1_000_000)
+    saved = snapshots.read_latest(spark, snapshot_root, schema, below=t2_version)
+    merged = ticker_snapshot_merge(spark, source_dir, t1, t2, snapshot=saved)
+    snapshots.write_version(merged, snapshot_root, t2_version)
+    return spark.read.schema(schema).parquet(snapshots.version_path(snapshot_root, t2_version))
+
+
+def _as_utc(t):
+    if isinstance(t, str):
+        t = _dt.datetime.fromisoformat(t)
+    return t if t.tzinfo else t.replace(tzinfo=_dt.timezone.utc)
+
+
+def read_and_commit(spark: SparkSession, source_dir: str, marks_root: str, out_path: str,
+                    policy: str = "earliest") -> DataFrame:
+    """One resumable pass over the trade log: read the records after the
+    saved marks, write them to ``out_path``, and only then save the new
+    marks (the largest offset read per partition, old marks kept for
+    partitions with nothing new).  A pass that fails before saving marks is
+    simply repeated; the output of a pass is written under its mark
+    version, so a repeat rewrites the same folder."""
+    from tillticker.streaming import snapshots
+    marks = snapshots.read_latest(spark, marks_root, "record_partition int, mark long")
+    versions = snapshots.versions(spark, marks_root)
+    version = (versions[-1] + 1) if versions else 0
+    read = from_saved_position(trades(spark, source_dir), marks, policy)
+    read.write.mode("overwrite").parquet(f"{out_path}/pass={version}")
+    written = spark.read.parquet(f"{out_path}/pass={version}")
+    new = next_marks(written)
+    merged = marks.join(new, "record_partition", "left_anti").unionByName(new)
+    snapshots.write_version(merged, marks_root, version)
+    return written

@@ -229,3 +229,11 @@ def custom_stateful_map(spark: SparkSession, source_dir: str, slice_rows: int =
     return stateful_map(pts, "customerId", _reward_totals,
                         "record_offset long, customerId string, rewardsPoints long, totalRewardPoints long",
                         "customerId string, total long", slice_rows=slice_rows, slice_seconds=slice_seconds)
+
+
+def write_branches(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Write the coffee and electronics branches, each to its own output
+    (``branch=coffee`` and ``branch=electronics``), masked."""
+    m = masked(purchases(spark, source_dir))
+    (m.withColumn("branch", routing.department_branch()).where(F.col("branch").isNotNull())
+      .write.mode("overwrite").partitionBy("branch").parquet(path))
