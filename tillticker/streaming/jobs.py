@@ -155,18 +155,16 @@ def _carry_valid_time(key, pdfs, state):
     pdf = _sorted(pdfs, ["record_offset"])
     last = state.get[0] if state.exists else None
     ts = pd.to_datetime(pdf["record_ts"])
-    epoch = pd.Timestamp("1970-01-01")
-    ts_naive = ts.dt.tz_localize(None) if ts.dt.tz is not None else ts
-    valid = ts_naive.where(ts_naive >= epoch)
+    valid = ts.where(pdf["_valid"].astype(bool))
     if last is not None:
-        seed = pd.Series([pd.Timestamp(last).tz_localize(None) if pd.Timestamp(last).tzinfo else pd.Timestamp(last)])
+        seed = pd.Series([pd.Timestamp(last)], dtype=ts.dtype)
         filled = pd.concat([seed, valid], ignore_index=True).ffill().iloc[1:].reset_index(drop=True)
     else:
         filled = valid.ffill()
     lv = valid.dropna()
     if len(lv):
         state.update((lv.iloc[-1].to_pydatetime(),))
-    out = pdf.copy()
+    out = pdf.drop(columns=["_valid"])
     out["event_time"] = filled.values
     yield out
 
@@ -179,7 +177,10 @@ def currency_routing_stream(sales: DataFrame, out_path: str, checkpoint: str,
     outputs as ``route=domestic`` and ``route=international``."""
     cols = ["record_offset", "record_partition", "record_ts", "currency", "totalSale", "numberCases",
             "beerType"]
-    timed = sales.select(*cols).groupBy("record_partition").applyInPandasWithState(
+    # Validity is decided in the JVM on the instant itself, so it does not
+    # depend on the zone pandas sees the times in.
+    timed = sales.select(*cols, is_valid_time("record_ts").alias("_valid")).groupBy(
+        "record_partition").applyInPandasWithState(
         _carry_valid_time, ROUTED_OUT, "last_valid timestamp", "append", GroupStateTimeout.NoTimeout)
     routed = timed.select("record_offset", "event_time", *routing.currency_route(),
                           "numberCases", "beerType")

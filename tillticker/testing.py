@@ -68,15 +68,16 @@ def same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e-9) ->
 
 
 def spark_rows(df) -> list[tuple]:
-    """Collect a (small) result for comparison; times as naive UTC."""
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    """Collect a (small) result for comparison; times as naive UTC.
+
+    PySpark hands timestamps to Python as naive times of the Python
+    process's local zone, whatever the session zone is."""
     out = []
     for r in df.collect():
         vals = []
         for v in r:
-            if isinstance(v, dt.datetime) and v.tzinfo is None and tz not in ("UTC", "Etc/UTC", "GMT"):
-                import zoneinfo
-                v = v.replace(tzinfo=zoneinfo.ZoneInfo(tz))
+            if isinstance(v, dt.datetime) and v.tzinfo is None:
+                v = v.astimezone(dt.timezone.utc)
             if hasattr(v, "asDict"):
                 v = tuple(v)
             vals.append(v)
