@@ -126,3 +126,18 @@ def test_read_and_commit_reads_nothing_twice(spark, small_dir, scratch):
     assert first.count() == market.trades(spark, small_dir).count()
     second = market.read_and_commit(spark, small_dir, f"{scratch}/marks", f"{scratch}/out")
     assert second.count() == 0
+
+
+def test_invalid_record_time_stops_the_job(spark, small_dir):
+    import pytest as _pytest
+    from tillticker.plans import beer
+    assert beer.checked_record_time(spark, small_dir, "text_records").count() > 0
+    with _pytest.raises(Exception, match="invalid record time at record_offset"):
+        beer.checked_record_time(spark, small_dir, "beer_orders").collect()
+
+
+def test_strict_decoding_fails_on_first_reject(spark):
+    import pytest as _pytest
+    df = raw(spark, [(ingest.PURCHASE_TOPIC, GOOD_PURCHASE), (ingest.PURCHASE_TOPIC, TRUNCATED)])
+    with _pytest.raises(Exception, match="rejected record_offset 1"):
+        ingest.strict(ingest.decode_messages(df)).collect()
