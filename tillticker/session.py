@@ -61,8 +61,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     none is configured (local runs and tests)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
+        try:
+            spark.conf.set("spark.checkpoint.dir", fallback)
+        except Exception:
+            pass  # a core setting may be read-only at run time; the context has it
         root = fallback
     return root.rstrip("/")
 
