@@ -92,7 +92,8 @@ def news_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def news_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """News lines with no key separator (or no text), set aside."""
+    """News lines set aside by ``news_line_ingest``: no key separator, or
+    no text at all.  Together the two cover every news line once."""
     return (news_lines(spark, source_dir).where(F.col("news_key").isNull())
             .select("record_offset", "value"))
 
