@@ -141,3 +141,27 @@ def test_strict_decoding_fails_on_first_reject(spark):
     df = raw(spark, [(ingest.PURCHASE_TOPIC, GOOD_PURCHASE), (ingest.PURCHASE_TOPIC, TRUNCATED)])
     with _pytest.raises(Exception, match="rejected record_offset 1"):
         ingest.strict(ingest.decode_messages(df)).collect()
+
+
+def test_reward_balance_is_the_last_running_total(spark, small_dir):
+    from pyspark.sql import Window
+    from tillticker.plans import retail
+    feed = retail.rewards_feed(spark, small_dir).join(
+        retail.purchases(spark, small_dir).select("record_offset", "record_ts", "record_partition"), "record_offset")
+    last = Window.partitionBy("customerId").orderBy(F.col("record_ts").desc(), F.col("record_partition").desc(),
+                                                    F.col("record_offset").desc())
+    final = (feed.withColumn("_r", F.row_number().over(last)).where("_r = 1")
+             .select("customerId", "totalRewardPoints"))
+    balances = retail.reward_balances(spark, small_dir).select("customerId", "totalRewardPoints")
+    assert final.exceptAll(balances).count() == 0 and balances.exceptAll(final).count() == 0
+
+
+def test_every_news_line_is_ingested_or_set_aside(spark, small_dir):
+    from tillticker.plans import topics
+    total = topics.topic_records(spark, small_dir, "news_lines").count()
+    kept = topics.news_line_ingest(spark, small_dir)
+    rejected = topics.news_line_rejects(spark, small_dir)
+    assert kept.count() + rejected.count() == total
+    back = kept.select(F.concat("news_key", F.lit(":"), "news_text").alias("v"), "record_offset")
+    original = topics.topic_records(spark, small_dir, "news_lines").select(F.col("value").alias("v"), "record_offset")
+    assert back.exceptAll(original).count() == 0
