@@ -134,6 +134,7 @@ def start_stream(spark: SparkSession, feed: str, landing: str, out: str, checkpo
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one feed in batch or stream mode."""
     p = argparse.ArgumentParser(prog="python -m tillticker.apps", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("feed")

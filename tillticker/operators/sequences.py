@@ -123,6 +123,7 @@ def with_lookback(df: DataFrame, key: str, lookback: int,
 
 
 def drop_lookback_helpers(df: DataFrame) -> DataFrame:
+    """Drop carried rows and helper columns after the look-back windows."""
     return _drop_helpers(df.where(~F.col("carried")).drop("carried"))
 
 

@@ -24,6 +24,7 @@ def with_repaired_time(df: DataFrame) -> DataFrame:
 
 
 def routed_sales(df: DataFrame) -> DataFrame:
+    """Beer sales with repaired event time and their route."""
     return with_repaired_time(df).select(
         "record_offset", "record_partition", "event_time", *routing.currency_route(),
         "numberCases", "beerType")

@@ -67,18 +67,22 @@ def decode_messages(raw: DataFrame) -> DataFrame:
 
 
 def decoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed raw messages, one per record, decoded with reject reasons."""
     return decode_messages(distinct_records(read_log(spark, source_dir, "inbound_messages")))
 
 
 def accepted_purchases(dec: DataFrame) -> DataFrame:
+    """Purchases that decoded, in the typed purchase layout."""
     return dec.where((F.col("topic") == PURCHASE_TOPIC) & F.col("reason").isNull()).select(*PURCHASE_OUT)
 
 
 def accepted_trades(dec: DataFrame) -> DataFrame:
+    """Trades that decoded, in the typed trade layout."""
     return dec.where((F.col("topic") == TRADE_TOPIC) & F.col("reason").isNull()).select(*TRADE_OUT)
 
 
 def rejects(dec: DataFrame) -> DataFrame:
+    """Purchase and trade messages that did not decode, with the reason."""
     return (dec.where(F.col("topic").isin(PURCHASE_TOPIC, TRADE_TOPIC) & F.col("reason").isNotNull())
             .select("record_offset", "topic", "value", "reason"))
 

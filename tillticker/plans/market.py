@@ -88,6 +88,7 @@ def ticker_snapshot_merge(spark: SparkSession, source_dir: str, t1=None, t2=None
 
 
 def news(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The industry news log."""
     return read_log(spark, source_dir, "news_items")
 
 
@@ -100,6 +101,7 @@ def latest_news(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- volumes
 
 def trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stock trade log."""
     return read_log(spark, source_dir, "trade_log")
 
 
@@ -181,6 +183,7 @@ def trade_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_rows(t: DataFrame) -> DataFrame:
+    """Trades as summary-key rows with their event time, in arrival order columns."""
     return t.select(*ARRIVAL_ORDER, "customerId", F.col("symbol").alias("stockTicker"), "industry",
                     trade_time().alias("event_time"))
 

@@ -21,6 +21,7 @@ FAN_OUT_OUTPUTS = ("purchases", "patterns", "rewards", "expensive_purchases", "c
 
 
 def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The till purchase log."""
     return read_log(spark, source_dir, "purchase_log")
 
 
@@ -35,6 +36,7 @@ def masked_purchase_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount() -> Column:
+    """Amount spent on a purchase: unit price times quantity."""
     return F.col("price") * F.col("quantity")
 
 

@@ -13,4 +13,5 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

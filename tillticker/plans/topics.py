@@ -18,6 +18,7 @@ FAMILY_PRINTER = "print-fam"
 
 
 def topic_records(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
+    """Records of one plain-text topic."""
     return read_log(spark, source_dir, "text_records").where(F.col("topic") == F.lit(topic))
 
 

@@ -76,6 +76,7 @@ def english_time(text: Column) -> Column:
 
 
 def any_time(text: Column) -> Column:
+    """A purchase time in either accepted form, at milliseconds, else null."""
     return F.coalesce(zoned_time(text), english_time(text))
 
 

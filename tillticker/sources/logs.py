@@ -8,6 +8,7 @@ from tillticker.schemas import LOG_SCHEMAS
 
 
 def log_path(source_dir: str, name: str) -> str:
+    """Path of log ``name`` below ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -38,6 +38,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one version of a snapshot table."""
     return f"{root.rstrip('/')}/{_PREFIX}{int(version)}"
 
 
@@ -50,6 +51,7 @@ def read_latest(spark: SparkSession, root: str, schema, below: int | None = None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write (or rewrite) one version of a snapshot table."""
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 

@@ -13,6 +13,7 @@ LOG_TABLES = ("purchase_log", "trade_log", "ticker_updates", "news_items", "beer
 
 
 def duckdb_views(con, source_dir: str, tables=LOG_TABLES) -> None:
+    """Register each log under ``source_dir`` as a DuckDB view named after it."""
     for t in tables:
         con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
 
@@ -44,6 +45,7 @@ def _key(row):
 
 
 def rows_of_records(records) -> list[tuple]:
+    """Normalize and sort rows so two results compare as multisets."""
     return sorted((tuple(_norm(v) for v in r) for r in records), key=lambda r: repr(_key(r)))
 
 
@@ -86,4 +88,5 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duckdb_rows(con, sql: str) -> list[tuple]:
+    """Rows of a DuckDB query, normalized for comparison."""
     return rows_of_records(con.execute(sql).fetchall())
