@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillticker.llm import exact_duplicates, mixing, packing, token_files, warc
+from tillticker.llm import exact_duplicates, mixing, near_duplicates, packing, token_files, warc
 from tillticker.llm.storage import settled, shared_folder
 from tillticker.llm.tokens import default_tokenizer
 
@@ -58,3 +58,8 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy of its text that is kept."""
     return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CHUNK_ROWS = 100_000
+CHUNK_ROWS = 25_000
 
 
 def shuffled(key: str, seed: int) -> Column:
