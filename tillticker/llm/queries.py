@@ -11,12 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillticker.llm import exact_duplicates, mixing, near_duplicates, packing, token_files, warc
+from tillticker.llm import (exact_duplicates, mixing, near_duplicates, packing, repeated_passages, token_files,
+                            toxicity, warc)
 from tillticker.llm.storage import settled, shared_folder
 from tillticker.llm.tokens import default_tokenizer
 
 PACKED_END, FILE_END = 2, 0  # ids that end a document in packed sequences and in token files
 
+TOXIC = 0.3                    # score from which a document counts as toxic
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -63,3 +66,18 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice."""
+    left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that a quarter of the labels is kept from."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~toxicity.held_out()))
+    scored = toxicity.toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))

@@ -37,3 +37,11 @@ def text_of(column: str = "text"):
     """The text column, with null as the empty text."""
     from pyspark.sql import functions as F
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a compressed table in the shared folder, for steps with many
+    rows.  It stays there until the folder is cleared."""
+    path = shared_folder(frame.sparkSession)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
