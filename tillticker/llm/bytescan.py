@@ -17,6 +17,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of non-null texts in a row, and the bounds of each text."""
     raw = texts.cast(pa.large_binary())
@@ -70,7 +76,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     found = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
-            found.append(np.unique(shingles[a:b - words + 1]))
+            found.append(distinct(shingles[a:b - words + 1]))
         else:
             found.append(mixed((hashes[a:b] * weights[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a
                          else np.zeros(0, np.uint64))

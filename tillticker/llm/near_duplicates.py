@@ -45,7 +45,9 @@ def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
         held, size, docs = [], 0, 0
 
         def often():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            every = np.sort(np.concatenate(held))
+            edges = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1], [True]]))
+            values, counts = every[edges[:-1]], np.diff(edges)
             often = counts >= max(4, docs * FREQUENT_SHARE)
             return pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
 

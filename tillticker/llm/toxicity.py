@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillticker.llm.bytescan import mixed
+from tillticker.llm.bytescan import distinct, mixed
 from tillticker.llm.storage import text_of
 from tillticker.llm.tokens import text_blocks
 
@@ -102,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, most: dict[int, int] | None = None
         for batch in batches:
             for at, n in text_blocks(batch.column("text"), 1 << 20):
                 hashes, owner = _grams(batch.column("text").slice(at, n))
-                keys = np.unique((owner.astype(np.int64) << BITS) | hashes)
+                keys = distinct((owner.astype(np.int64) << BITS) | hashes)
                 bounds = np.searchsorted(keys, np.arange(1, n) << BITS)
                 rows += np.split((keys & ((1 << BITS) - 1)).astype(np.uint32), bounds)
                 marks += batch.column("toxic").slice(at, n).to_pylist()
@@ -138,7 +138,7 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
             for at, n in text_blocks(texts):
                 hashes, owner = _grams(texts.slice(at, n))
                 telling = weights[hashes] != 0
-                keys = np.unique((owner[telling].astype(np.int64) << BITS) | hashes[telling])
+                keys = distinct((owner[telling].astype(np.int64) << BITS) | hashes[telling])
                 totals.append(np.bincount(keys >> BITS, weights[keys & ((1 << BITS) - 1)], minlength=n))
             with np.errstate(over="ignore"):
                 scores = 1 / (1 + np.exp(-(np.concatenate(totals or [np.zeros(0)]) + float(weights[-1]))))
