@@ -6,8 +6,8 @@ these prefixes are joined.  Sizes and positions rule out most of the pairs
 that meet there, and the rest are verified on their texts, once per pair.
 
 Documents with equal sets are one node from the start.  Where many nodes meet
-at one shingle, each is first compared with a few of them; what these links
-leave in different groups is compared in full afterwards.
+at one shingle, each is first compared with a few of them; only nodes that
+these links leave in different groups are compared in full.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillticker.llm.bytescan import mixed, shingle_sets
 from tillticker.llm.components import components
@@ -190,19 +191,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = settled(_verified(pairs, texts, words, percent))
     groups = components(links)
 
-    # Nodes that meet at a crowded shingle but are still in different groups.
-    placed = settled(crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed_up = placed.groupBy("shingle").agg(F.min("component").alias("_least"), F.max("component").alias("_most")) \
-        .where("_least < _most").select("shingle")
-    placed = placed.join(mixed_up, "shingle")
-    other = placed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
-    rest = settled(placed.join(other, "shingle")
-                   .where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b"))
-                          & _may_link(F.col("size"), F.col("size_b"), F.col("place"), F.col("place_b"), percent))
-                   .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
-                   .join(pairs, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        groups = components(links.union(_verified(rest, texts, words, percent)))
+    # Nodes that meet at a crowded shingle but are still in different groups:
+    # first each against a few others, as long as that finds links.
+    turn, fruitful = 0, True
+    while True:
+        placed = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = (placed.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n"))
+                 .groupBy("shingle").agg(F.sum("n").alias("nodes"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+                 .select("shingle", "nodes", ((F.col("nodes") ** 2 - F.col("squares")) / 2).alias("pairs"))
+                 .where("pairs > 0"))
+        placed = settled(placed.join(apart.select("shingle"), "shingle"))
+        pairs_left, nodes_left = apart.agg(F.sum("pairs"), F.sum("nodes")).first()
+        if not pairs_left:
+            break
+        everyone = pairs_left <= 2 * CENTRES * nodes_left or not fruitful
+        others = placed
+        if not everyone:
+            chosen = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "shingle", "node")))
+            others = placed.withColumn("_turn", chosen).where(F.col("_turn") <= CENTRES).drop("_turn")
+        others = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
+        rest = (placed.join(others, "shingle")
+                .where((F.col("component") != F.col("component_b"))
+                       & _may_link(F.col("size"), F.col("size_b"), F.col("place"), F.col("place_b"), percent))
+                .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+                .join(pairs, ["a", "b"], "left_anti"))
+        rest = settled(rest)
+        found = settled(_verified(rest, texts, words, percent))
+        fruitful = not found.isEmpty()
+        if fruitful:
+            links, pairs = links.union(found), pairs.union(rest)
+            groups = components(links)
+        if everyone:
+            break
+        turn += 1
 
     smallest = members.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(smallest, "component").select("node", "component_id")

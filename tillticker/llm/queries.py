@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillticker.llm import (exact_duplicates, mixing, near_duplicates, packing, repeated_passages, token_files,
-                            toxicity, warc)
+from tillticker.llm import (exact_duplicates, mixing, near_duplicates, packing, quality, repeated_passages,
+                            token_files, toxicity, warc)
 from tillticker.llm.storage import settled, shared_folder
 from tillticker.llm.tokens import default_tokenizer
 
@@ -81,3 +81,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text measures and whether the quality rules keep it."""
+    return quality.quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
