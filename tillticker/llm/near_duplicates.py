@@ -26,7 +26,7 @@ from tillticker.llm.tokens import text_blocks
 CENTRES = 4
 FREQUENT = 100_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
 FREQUENT_SHARE = 1 / 2000
-_BUNDLE = 4_000_000      # shingles counted at a time in a task
+_BUNDLE = 2_000_000      # shingles counted at a time in a task
 
 
 def _set_id(shingles: np.ndarray) -> int:

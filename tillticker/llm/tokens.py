@@ -21,8 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-BLOCK_BYTES = 4 << 20     # text encoded at a time
-KNOWN_WORDS = 600_000   # encodings a task remembers before it starts afresh
+BLOCK_BYTES = 1 << 20     # text encoded at a time
+KNOWN_WORDS = 300_000   # encodings a task remembers before it starts afresh
 
 # Two spaces with at most one other white-space character between them form
 # one run, which a cut at each space would break up.
