@@ -123,7 +123,7 @@ def start_stream(spark: SparkSession, feed: str, landing: str, out: str, checkpo
     if feed == "industry_leaderboard_feed":
         return jobs.top_symbols_stream(s, f"{out}/totals", f"{out}/ranking", checkpoint, trigger=trigger)
     if feed == "stock_alert_feed":
-        return jobs.performance_snapshot_stream(s, out, checkpoint, trigger)
+        return jobs.alert_ticks_stream(s, out, checkpoint)
     if feed == "currency_routing_feed":
         return jobs.currency_routing_stream(s, out, checkpoint, trigger)
     if feed == "rewards_feed":

@@ -21,16 +21,18 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, r
     comparing all of its rows with each other.  Rows with a null time
     match nothing.  Column names of the two sides must not clash.
     """
-    lb = F.floor(F.unix_millis(F.col(left_time)) / F.lit(window_ms)).cast("long")
-    rb = F.floor(F.unix_millis(F.col(right_time)) / F.lit(window_ms)).cast("long")
+    width = max(1, window_ms)
+    lb = F.floor(F.unix_millis(F.col(left_time)) / F.lit(width)).cast("long")
+    rb = F.floor(F.unix_millis(F.col(right_time)) / F.lit(width)).cast("long")
     l = (left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull())
          .withColumn("_bucket", F.explode(F.array(lb - 1, lb, lb + 1))))
     r = (right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
          .withColumn("_bucket", rb)
          .withColumnRenamed(key, "_r_key"))
-    gap = F.unix_millis(F.col(right_time)) - F.unix_millis(F.col(left_time))
+    # Compared directly, the times let a stream drop rows that the watermark has passed.
+    window = F.make_dt_interval(secs=F.lit(window_ms / 1000))
     cond = ((l[key] == r["_r_key"]) & (l["_bucket"] == r["_bucket"])
-            & (F.abs(gap) <= F.lit(window_ms)))
+            & (r[right_time] >= l[left_time] - window) & (r[right_time] <= l[left_time] + window))
     return l.join(r, cond, "inner").drop("_bucket", "_r_key")
 
 

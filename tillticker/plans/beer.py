@@ -38,8 +38,8 @@ def currency_routing_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checked_record_time(spark: SparkSession, source_dir: str, table: str = "text_records") -> DataFrame:
     """Event time from the broker time; the job fails on an invalid one."""
-    r = read_log(spark, source_dir, table)
-    return r.select("record_offset", fail_on_invalid_time(F.col("record_ts")).alias("event_time"))
+    r = fail_on_invalid_time(read_log(spark, source_dir, table))
+    return r.select("record_offset", F.col("record_ts").alias("event_time"))
 
 
 def wall_clock_stamp(spark: SparkSession, source_dir: str, table: str = "purchase_log",

@@ -69,13 +69,13 @@ def ticker_snapshot_merge(spark: SparkSession, source_dir: str, t1=None, t2=None
                           snapshot: DataFrame | None = None) -> DataFrame:
     """Bring the ticker snapshot taken at ``t1`` up to ``t2`` by merging the
     updates in (t1, t2]: upserts and deletes per key.  The result equals
-    the table as of ``t2``.  Without times, the log's first half is the
-    snapshot and three quarters of it the target."""
+    the table as of ``t2``.  Without times, the snapshot is taken half way
+    through the log and brought up to its last record."""
     t = ticks(spark, source_dir)
     if t1 is None or t2 is None:
         lo, hi = _time_range(t)
         t1 = t1 or lo + (hi - lo) / 2
-        t2 = t2 or lo + (hi - lo) * 3 / 4
+        t2 = t2 or hi
     t1c, t2c = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
     if snapshot is None:
         snapshot = _latest_ticks(t.where(F.col("record_ts") <= t1c))

@@ -141,18 +141,23 @@ def write_colocated(df: DataFrame, path: str, n: int) -> None:
        .write.mode("overwrite").parquet(path))
 
 
-def _branch_side(df: DataFrame, branch: str, prefix: str) -> DataFrame:
+def _branch_side(df: DataFrame, branch: str, prefix: str, time) -> DataFrame:
     side = (df.where(routing.department_branch() == F.lit(branch))
             .select("record_offset", "customerId", "itemPurchased", "price", "quantity",
-                    to_millis("purchaseDate").alias("event_time")))
+                    time.alias("event_time")))
     return side.select([F.col(c).alias(prefix + c) for c in side.columns])
 
 
-def coffee_electronics(df: DataFrame, window_seconds: int = joins.CORRELATION_WINDOW_SECONDS) -> DataFrame:
+def coffee_electronics(df: DataFrame, window_seconds: int = joins.CORRELATION_WINDOW_SECONDS,
+                       time=None) -> DataFrame:
     """Pairs of a customer's coffee and electronics purchases at most
-    ``window_seconds`` apart (inclusive, at millisecond precision)."""
-    c = _branch_side(df, "coffee", "c_")
-    e = _branch_side(df, "electronics", "e_").withColumnRenamed("e_customerId", "c_customerId")
+    ``window_seconds`` apart (inclusive, at millisecond precision).
+
+    ``time`` is a column of times that already are whole milliseconds; a
+    stream passes the one that carries its watermark."""
+    time = to_millis("purchaseDate") if time is None else time
+    c = _branch_side(df, "coffee", "c_", time)
+    e = _branch_side(df, "electronics", "e_", time).withColumnRenamed("e_customerId", "c_customerId")
     out = joins.interval_join(c, e, "c_customerId", "c_event_time", "e_event_time",
                               int(window_seconds) * 1000)
     return out.withColumn("e_customerId", F.col("c_customerId"))

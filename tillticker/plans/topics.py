@@ -22,21 +22,21 @@ def topic_records(spark: SparkSession, source_dir: str, topic: str) -> DataFrame
     return read_log(spark, source_dir, "text_records").where(F.col("topic") == F.lit(topic))
 
 
-def fail_on_invalid_time(value: Column, ts="record_ts", offset="record_offset") -> Column:
-    """``value``, or a job failure naming the record when its broker time
-    lies before 1970-01-01 UTC."""
+def fail_on_invalid_time(df: DataFrame, ts="record_ts", offset="record_offset") -> DataFrame:
+    """``df``, or a job failure naming the record when a broker time lies
+    before 1970-01-01 UTC.  The check is a filter, so it runs whatever
+    columns are read."""
     bad = ~is_valid_time(ts)
     message = F.concat(F.lit("invalid record time at record_offset "),
                        F.col(offset).cast("string"), F.lit(": "), F.col(ts).cast("string"))
-    return F.when(bad, F.raise_error(message)).otherwise(value)
+    return df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
 def uppercase_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shouts upper-cased by the full Unicode mapping, key kept; the job
     stops on a record with an invalid broker time."""
-    r = topic_records(spark, source_dir, "shouts")
-    return r.select("record_offset", "record_key",
-                    fail_on_invalid_time(shout("value")).alias("value"))
+    r = fail_on_invalid_time(topic_records(spark, source_dir, "shouts"))
+    return r.select("record_offset", "record_key", shout("value").alias("value"))
 
 
 def family_names_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,23 +100,16 @@ def news_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def map_values(df: DataFrame, fn: Callable, value: str = "value", out: str | None = None,
-               return_type: str = "string") -> DataFrame:
+               return_type: str = "string", vectorized: bool = False) -> DataFrame:
     """Apply a caller's function to each value, keeping the key and every
     other column.
 
-    ``fn`` is either a Column -> Column function (stays in the JVM) or, with
-    ``vectorized`` semantics, a pandas Series -> Series function, which runs
-    as an Arrow-batched pandas UDF.
+    ``fn`` is a Column -> Column function, which stays in the JVM, or with
+    ``vectorized`` a pandas Series -> Series function, which runs as an
+    Arrow-batched pandas UDF.
     """
-    target = out or value
-    try:
-        mapped = fn(F.col(value))
-        if not isinstance(mapped, Column):
-            raise TypeError
-    except Exception:
-        from pyspark.sql.functions import pandas_udf
-        mapped = pandas_udf(fn, return_type)(F.col(value))
-    return df.withColumn(target, mapped)
+    mapped = F.pandas_udf(fn, return_type) if vectorized else fn
+    return df.withColumn(out or value, mapped(F.col(value)))
 
 
 def custom_value_map(spark: SparkSession, source_dir: str, fn: Callable | None = None) -> DataFrame:

@@ -58,9 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when
-    none is configured (local runs and tests)."""
+    none is configured, which only a local session may leave out."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            return checkpoint_root(spark)
         spark.sparkContext.setCheckpointDir(fallback)
         try:
             spark.conf.set("spark.checkpoint.dir", fallback)

@@ -23,6 +23,7 @@ CORRUPT = "_corrupt_record"
 # ISO-8601 date-time with seconds optional fraction and a zone ('Z' or an
 # offset).
 ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # English date-time as written by the producers' default formatter.
 ENGLISH_PATTERN = "MMM d, yyyy h:mm:ss a"
 ENGLISH_SHAPE = r"^[A-Z][a-z]{2} \d{1,2}, \d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
@@ -42,22 +43,28 @@ def parse_object(value: Column, fields: Sequence[str]) -> Column:
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text is one complete JSON object."""
+    """True when the text is one complete JSON object and nothing else."""
     t = F.regexp_replace(value, r"^\s+|\s+$", "")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
     return (value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & t.startswith("{") & t.endswith("}"))
+            & t.startswith("{") & t.endswith("}") & alone)
 
 
 def number(text: Column, type_: str, default) -> tuple[Column, Column]:
     """(value, bad): the typed number with its default when absent, and
-    whether the text is present but not a number."""
-    typed = text.try_cast(type_)
+    whether the text is present but not a number.  Whole values such as
+    '2.0' are numbers of an integer type too."""
+    plain = F.when(text.rlike(NUMBER), text)
+    typed = plain.try_cast(type_)
+    if type_ in ("int", "long", "bigint"):
+        exact = plain.try_cast("decimal(38,10)")
+        typed = F.when(exact == F.floor(exact), exact.try_cast(type_))
     return F.coalesce(typed, F.lit(default).cast(type_)), text.isNotNull() & typed.isNull()
 
 
 def flag(text: Column) -> Column:
     """True only for the text 'true' in any case; absent gives false."""
-    return F.coalesce(F.lower(F.trim(text)) == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(text) == F.lit("true"), F.lit(False))
 
 
 def zoned_time(text: Column) -> Column:

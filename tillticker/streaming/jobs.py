@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillticker.functions.times import is_valid_time, trade_time
+from tillticker.functions.times import is_valid_time, to_millis, trade_time
 from tillticker.operators import aggregates, joins, routing, tables
 from tillticker.operators.analytics import LOOKBACK
 from tillticker.plans import ingest
@@ -284,8 +284,8 @@ def purchase_pairs_stream(purchases: DataFrame, out_path: str, checkpoint: str,
     """Coffee / electronics pairs within twenty minutes on the live stream.
     Both sides carry a watermark of ``lateness`` on purchase time, which
     bounds the join state; pairs are appended as they are found."""
-    m = masked(purchases).withWatermark("purchaseDate", lateness)
-    pairs = coffee_electronics(m)
+    m = masked(purchases).withColumn("purchaseDate", to_millis("purchaseDate")).withWatermark("purchaseDate", lateness)
+    pairs = coffee_electronics(m, time=F.col("purchaseDate"))
     out = pairs.select(F.col("c_record_offset").alias("coffee_offset"),
                        F.col("e_record_offset").alias("electronics_offset"),
                        *joins.correlated_purchase())
@@ -357,7 +357,9 @@ def alert_ticks(trades: DataFrame, interval_seconds: int = 10, threshold: float
         # ``interval_seconds`` apart however often trades arrive.
         import time as _time
         now_ms = int(_time.time() * 1000)
-        if state.hasTimedOut:
+        # A busy key is called with new trades before its timeout can fire, so
+        # a tick that has passed is reported first, on the state as it was.
+        if state.hasTimedOut or (state.exists and now_ms >= state.get[3]):
             n, prices, volumes, next_tick = state.get
             # The tick that passed: ticks sit on a fixed epoch-aligned
             # schedule, so every key reports the same tick times.
@@ -369,7 +371,8 @@ def alert_ticks(trades: DataFrame, interval_seconds: int = 10, threshold: float
             tick = _dt.datetime.fromtimestamp(due / 1000, _dt.timezone.utc).replace(tzinfo=None)
             yield _alert_rows(key[0], int(n), np.asarray(prices, dtype=float), np.asarray(volumes, dtype=float),
                               tick, threshold)
-            return
+            if state.hasTimedOut:
+                return
         pdf = _sorted(pdfs)
         first_tick = (now_ms // interval_ms + 1) * interval_ms
         n0, prices, volumes, next_tick = state.get if state.exists else (0, [], [], first_tick)
