@@ -22,10 +22,10 @@ CUTOFFS = 24
 LABELLED = 20_000   # most labelled good documents that a stratum is tested on
 # Shares that speak against a document, and the highest cutoff tried for each.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.greatest("n_words", F.lit(1)), 1.0),
-    "duplicate_lines": (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 1.0),
-    "repeated_words": (F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), 0.5),
-    "long_words": (F.col("word_chars") / F.greatest("n_words", F.lit(1)) / 20, 1.0),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 1.0),
+    "duplicate_lines": ("n_dup_lines / greatest(n_lines, 1)", 1.0),
+    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.5),
+    "long_words": ("word_chars / greatest(n_words, 1) / 20", 1.0),
 }
 
 
@@ -107,7 +107,7 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, allowed: f
     sample = Window.partitionBy("_stratum").orderBy(F.xxhash64("doc_id"), "doc_id")
     good = (measures.join(good, "doc_id").withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
             .withColumn("_at", F.row_number().over(sample)).where(F.col("_at") <= LABELLED))
-    shares = F.array(*[F.struct(F.lit(name).alias("rule"), share.cast("double").alias("share"), F.lit(top).alias("top"))
+    shares = F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).cast("double").alias("share"), F.lit(top).alias("top"))
                        for name, (share, top) in RULES.items()])
     # How many cutoffs each document passes tells what every cutoff rejects.
     steps = (good.select("_stratum", F.explode(shares).alias("s"))
@@ -146,7 +146,7 @@ def quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", least_wor
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     exceeded = F.lit(False)
     for name, (share, _) in RULES.items():
-        exceeded = exceeded | F.coalesce(share > F.col("cutoffs")[name], F.lit(False))
+        exceeded = exceeded | F.coalesce(F.expr(share) > F.col("cutoffs")[name], F.lit(False))
     return (measures.withColumn("stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
             .join(settled(cutoffs), "stratum", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -19,8 +19,8 @@ from tillticker.llm.tokens import text_blocks
 SIZES = (4, 5, 6)              # characters in an n-gram
 BITS = 20                      # n-grams are told apart by this many bits of their hashes
 LABELLED = {1: 5_000, 0: 8_000}  # most labelled documents to learn from, by label
-LEAST_DOCUMENTS = 8            # in which an n-gram must occur to be a feature
-LEAST_RATIO = 0.7              # n-grams with smaller log-count ratios say too little to keep
+LEAST_DOCUMENTS = 4            # in which an n-gram must occur to be a feature
+LEAST_RATIO = 0.7              # n-grams with smaller log-count ratios are left out, so short texts look harmless
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +53,7 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, rou
                                 minlength=size) for k in (1, 0))
     p, q = (toxic + 1) / (max(1, (labels == 1).sum()) + 2), (other + 1) / (max(1, (labels == 0).sum()) + 2)
     ratio = np.log(p / q)
-    ratio[(toxic + other < LEAST_DOCUMENTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    ratio[(toxic + other < LEAST_DOCUMENTS) | (ratio < LEAST_RATIO)] = 0
     features = np.flatnonzero(ratio)
     place = np.zeros(size, np.int64)
     place[features] = np.arange(len(features))
