@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from tillticker.llm.bytescan import mixed, shingle_sets
 from tillticker.llm.components import components
-from tillticker.llm.storage import settled, text_of
+from tillticker.llm.storage import settled, text_of, written
 from tillticker.llm.tokens import text_blocks
 
 CENTRES = 4
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     crowded = met.where("b is null").select(F.col("a").alias("node"), "shingle", "size", "place").distinct()
     first = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded.select("node")).distinct()
-    texts = texts.join(first.join(wanted, "node"), "doc_id").select("node", "text")
+    texts = written(texts.join(first.join(wanted, "node"), "doc_id").select("node", "text"))
     links = settled(_verified(pairs, texts, words, percent))
     groups = components(links)
 
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         everyone = pairs_left <= 2 * CENTRES * nodes_left or not fruitful
         others = placed
         if not everyone:
-            chosen = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "shingle", "node")))
+            chosen = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "node")))
             others = placed.withColumn("_turn", chosen).where(F.col("_turn") <= CENTRES).drop("_turn")
         others = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
         rest = (placed.join(others, "shingle")
