@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = wide.groupBy("a").agg(F.min("b").alias("least"))
         links = settled(wide.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                         .union(least.select("a", "least")).distinct())
@@ -31,3 +31,14 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")) \
                 .union(links.select("b", "b").distinct())
         state = now
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, as ``components`` returns them, after more links (a, b)."""
+    a, b = groups.toDF("a", "_a"), groups.toDF("b", "_b")
+    between = components(links.join(a, "a", "left").join(b, "b", "left")
+                         .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
+    between = between.toDF("component", "_whole")
+    every = groups.union(between.select("component", "component")).distinct()
+    return settled(every.join(between, "component", "left")
+                   .select("node", F.coalesce("_whole", "component").alias("component")))

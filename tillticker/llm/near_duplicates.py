@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillticker.llm.bytescan import mixed, shingle_sets
-from tillticker.llm.components import components
+from tillticker.llm.components import components, merged
 from tillticker.llm.storage import settled, text_of, written
 from tillticker.llm.tokens import text_blocks
 
@@ -219,8 +219,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = settled(_verified(rest, texts, words, percent))
         fruitful = not found.isEmpty()
         if fruitful:
-            links, pairs = links.union(found), pairs.union(rest)
-            groups = components(links)
+            pairs, groups = pairs.union(rest), merged(groups, found)
         if everyone:
             break
         turn += 1
