@@ -20,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
                     .where("a > b").distinct())
     state = None
     while True:
-        both = links.union(links.select("b", "a"))
+        both = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = wide.groupBy("a").agg(F.min("b").alias("least"))

@@ -6,8 +6,9 @@ these prefixes are joined.  Sizes and positions rule out most of the pairs
 that meet there, and the rest are verified on their texts, once per pair.
 
 Documents with equal sets are one node from the start.  Where many nodes meet
-at one shingle, each is first compared with a few of them; only nodes that
-these links leave in different groups are compared in full.
+at one shingle, each is first compared with the few that have the least of
+their own before it: the likeliest to be similar to all others.  Then only
+nodes that these links leave in different groups are compared in full.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillticker.llm.bytescan import mixed, shingle_sets
 from tillticker.llm.components import components, merged
@@ -85,13 +85,21 @@ def _may_link(size_a, size_b, place_a, place_b, percent) -> Column | np.ndarray:
 
 
 def _meetings(batches, percent):
-    """From postings sorted by shingle and node: a row (a, b) for each node and
-    the first nodes at the same shingle, and the postings themselves, without
-    b, of shingles at which more nodes meet than that covers."""
+    """From postings sorted by shingle, repeated ones side by side: a row (a, b)
+    for each node and the first nodes at the same shingle, and the postings
+    themselves, without b, of shingles at which more nodes meet than that covers."""
     names = ["shingle", "node", "size", "place"]
     head, seen = None, 0  # the first postings of the last shingle, and how many it has had
+    latest = None
     for batch in batches:
         columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+        if not len(columns[0]):
+            continue
+        shingle, node = columns[:2]
+        fresh = np.concatenate([[latest != (shingle[0], node[0])],
+                                (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])])
+        latest = shingle[-1], node[-1]
+        columns = [c[fresh] for c in columns]
         if not len(columns[0]):
             continue
         carried = 0
@@ -109,7 +117,7 @@ def _meetings(batches, percent):
         for k in range(CENTRES):
             x = np.flatnonzero(fresh & (index > k))
             y = start[x] + k
-            x, y = (v[_may_link(size[x], size[y], place[x], place[y], percent) & (node[x] != node[y])] for v in (x, y))
+            x, y = (v[_may_link(size[x], size[y], place[x], place[y], percent)] for v in (x, y))
             pairs.append(np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])], 1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         # A shingle is crowded from its (CENTRES + 2)th node on; then its first ones count too.
@@ -128,6 +136,30 @@ def _meetings(batches, percent):
         head = [c[last:last + CENTRES + 1].copy() for c in columns]
 
 
+def _apart(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes in different groups that meet at a crowded
+    shingle and may link there.
+
+    One of the two is outside the shingle's largest group, so only such nodes
+    look for others, and only among the sizes that their own place allows.
+    """
+    step = lambda size: F.floor(32 * F.log(size)).cast("int")
+    placed = settled(crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    largest = (placed.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    size, place = F.col("size"), F.col("place")
+    least, most = percent * size / 100, (100 * size - (100 + percent) * place) / percent
+    seeking = (placed.join(largest, "shingle").where((F.col("component") != F.col("largest")) & (least <= most))
+               .withColumn("step", F.explode(F.sequence(step(least), step(most)))))
+    others = placed.select("shingle", step(size).alias("step"),
+                           *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
+    return (seeking.join(others, ["shingle", "step"])
+            .where((F.col("component") != F.col("component_b"))
+                   & _may_link(size, F.col("size_b"), place, F.col("place_b"), percent))
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; ``texts`` has node and text."""
     def verify(batches):
@@ -180,49 +212,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     members = settled(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long"))
     met = settled(texts.mapInArrow(postings, "shingle long, node long, size int, place int")
-                  .repartition("shingle").sortWithinPartitions("shingle", "node")
+                  .repartition("shingle").sortWithinPartitions("shingle", F.col("place") / F.col("size"), "node")
                   .mapInArrow(lambda batches: _meetings(batches, percent),
                               "a long, b long, shingle long, size int, place int"))
     pairs = settled(met.where("b is not null").select("a", "b").distinct())
-    crowded = met.where("b is null").select(F.col("a").alias("node"), "shingle", "size", "place").distinct()
+    crowded = met.where("b is null").select(F.col("a").alias("node"), "shingle", "size", "place")
     first = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded.select("node")).distinct()
     texts = written(texts.join(first.join(wanted, "node"), "doc_id").select("node", "text"))
     links = settled(_verified(pairs, texts, words, percent))
     groups = components(links)
 
-    # Nodes that meet at a crowded shingle but are still in different groups:
-    # first each against a few others, as long as that finds links.
-    turn, fruitful = 0, True
-    while True:
-        placed = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = (placed.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n"))
-                 .groupBy("shingle").agg(F.sum("n").alias("nodes"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-                 .select("shingle", "nodes", ((F.col("nodes") ** 2 - F.col("squares")) / 2).alias("pairs"))
-                 .where("pairs > 0"))
-        placed = settled(placed.join(apart.select("shingle"), "shingle"))
-        pairs_left, nodes_left = apart.agg(F.sum("pairs"), F.sum("nodes")).first()
-        if not pairs_left:
-            break
-        everyone = pairs_left <= 2 * CENTRES * nodes_left or not fruitful
-        others = placed
-        if not everyone:
-            chosen = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "node")))
-            others = placed.withColumn("_turn", chosen).where(F.col("_turn") <= CENTRES).drop("_turn")
-        others = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
-        rest = (placed.join(others, "shingle")
-                .where((F.col("component") != F.col("component_b"))
-                       & _may_link(F.col("size"), F.col("size_b"), F.col("place"), F.col("place_b"), percent))
-                .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-                .join(pairs, ["a", "b"], "left_anti"))
-        rest = settled(rest)
-        found = settled(_verified(rest, texts, words, percent))
-        fruitful = not found.isEmpty()
-        if fruitful:
-            pairs, groups = pairs.union(rest), merged(groups, found)
-        if everyone:
-            break
-        turn += 1
+    rest = settled(_apart(crowded, groups, percent).join(pairs, ["a", "b"], "left_anti"))
+    found = settled(_verified(rest, texts, words, percent))
+    if not found.isEmpty():
+        groups = merged(groups, found)
 
     smallest = members.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(smallest, "component").select("node", "component_id")
