@@ -40,7 +40,8 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {n: wanted[n] for n in wanted if any(n in p and p[0] != p[1] for p in pairs)}
 
 
-def test_near_duplicates_match_all_pairs(frame):
+@pytest.mark.parametrize("centres", [4, 1])
+def test_near_duplicates_match_all_pairs(frame, centres):
     rng = random.Random(1)
     base = prose(rng, 120)
     texts = [None, "", " \n", "one two", "ONE two", "a b c d e", "A b C d e", "x " * 9000]
@@ -55,7 +56,7 @@ def test_near_duplicates_match_all_pairs(frame):
              and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     wanted = groups_of(links, sets)
     assert len(set(wanted.values())) < len(texts) - 30
-    rows = near_duplicates.near_duplicates(frame(list(enumerate(texts)))).collect()
+    rows = near_duplicates.near_duplicates(frame(list(enumerate(texts))), centres=centres).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), wanted[i]) for i in sets}
 
 

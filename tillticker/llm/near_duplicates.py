@@ -24,6 +24,7 @@ from tillticker.llm.storage import settled, text_of, written
 from tillticker.llm.tokens import text_blocks
 
 CENTRES = 4
+SKETCH_BITS = 512
 FREQUENT = 100_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
 FREQUENT_SHARE = 1 / 2000
 _BUNDLE = 2_000_000      # shingles counted at a time in a task
@@ -33,6 +34,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ np.uint64(0xA5)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """For each of SKETCH_BITS parts of all shingles, whether the set has an odd
+    number of them.  Two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _sets(batches, words):
     for batch in batches:
         for at, n in text_blocks(batch.column("text")):
@@ -84,7 +92,7 @@ def _may_link(size_a, size_b, place_a, place_b, percent) -> Column | np.ndarray:
             & ((100 + percent) * after_a >= needed) & ((100 + percent) * after_b >= needed))
 
 
-def _meetings(batches, percent):
+def _meetings(batches, percent, centres):
     """From postings sorted by shingle, repeated ones side by side: a row (a, b)
     for each node and the first nodes at the same shingle, and the postings
     themselves, without b, of shingles at which more nodes meet than that covers."""
@@ -114,17 +122,17 @@ def _meetings(batches, percent):
             index[(start == 0) & (np.arange(len(shingle)) >= carried)] += seen - carried
         fresh = np.arange(len(shingle)) >= carried
         pairs = []
-        for k in range(CENTRES):
+        for k in range(centres):
             x = np.flatnonzero(fresh & (index > k))
             y = start[x] + k
             x, y = (v[_may_link(size[x], size[y], place[x], place[y], percent)] for v in (x, y))
             pairs.append(np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])], 1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
-        # A shingle is crowded from its (CENTRES + 2)th node on; then its first ones count too.
-        crowded = fresh & (index > CENTRES)
-        first = np.flatnonzero(index == CENTRES + 1)
+        # A shingle is crowded from its (centres + 2)th node on; then its first ones count too.
+        crowded = fresh & (index > centres)
+        first = np.flatnonzero(index == centres + 1)
         first = first[fresh[first]]
-        crowded = np.concatenate([np.flatnonzero(crowded), *[start[first] + k for k in range(CENTRES + 1)]])
+        crowded = np.concatenate([np.flatnonzero(crowded), *[start[first] + k for k in range(centres + 1)]])
         yield pa.record_batch({
             "a": np.concatenate([pairs[:, 0], node[crowded]]),
             "b": pa.array(np.concatenate([pairs[:, 1], node[crowded]]),
@@ -133,15 +141,16 @@ def _meetings(batches, percent):
                for n, c in zip(("shingle", "size", "place"), (shingle, size, place))}})
         last = start[-1]
         seen = int(index[-1]) + 1
-        head = [c[last:last + CENTRES + 1].copy() for c in columns]
+        head = [c[last:last + centres + 1].copy() for c in columns]
 
 
-def _apart(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _apart(crowded: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes in different groups that meet at a crowded
     shingle and may link there.
 
     One of the two is outside the shingle's largest group, so only such nodes
     look for others, and only among the sizes that their own place allows.
+    Sketches rule out most pairs whose sets differ too much elsewhere.
     """
     step = lambda size: F.floor(32 * F.log(size)).cast("int")
     placed = settled(crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -150,13 +159,17 @@ def _apart(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                .where("groups > 1").drop("groups"))
     size, place = F.col("size"), F.col("place")
     least, most = percent * size / 100, (100 * size - (100 + percent) * place) / percent
-    seeking = (placed.join(largest, "shingle").where((F.col("component") != F.col("largest")) & (least <= most))
+    placed = placed.join(largest, "shingle").join(sketches, "node")
+    seeking = (placed.where((F.col("component") != F.col("largest")) & (least <= most))
                .withColumn("step", F.explode(F.sequence(step(least), step(most)))))
     others = placed.select("shingle", step(size).alias("step"),
-                           *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")])
+                           *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component", "sketch")])
+    differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                  for i in range(SKETCH_BITS // 64)), F.lit(0))
     return (seeking.join(others, ["shingle", "step"])
             .where((F.col("component") != F.col("component_b"))
-                   & _may_link(size, F.col("size_b"), place, F.col("place_b"), percent))
+                   & _may_link(size, F.col("size_b"), place, F.col("place_b"), percent)
+                   & ((100 + percent) * differ <= (100 - percent) * (size + F.col("size_b"))))
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
 
 
@@ -177,13 +190,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         .mapInArrow(verify, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, centres: int = CENTRES) -> DataFrame:
     """The groups of documents that links of ``percent`` Jaccard similarity connect.
 
     Returns doc_id, n_shingles (size of the document's set) and component_id
     (the smallest doc_id of its group) for each row.  Null texts and texts
     without words have no shingles and are linked with nothing.  Repeated
     rows are linked with each other.  An empty table gives an empty result.
+    ``centres`` is how many documents at a shingle all others there are first
+    compared with; it changes the work, not the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     frequent, counts = frequent_shingles(texts, words)
@@ -191,7 +206,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def describe(batches):
         for ids, sets in _sets(batches, words):
             yield pa.record_batch({"doc_id": ids, "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
-                                   "node": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())})
+                                   "node": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                                   "sketch": pa.array(list(map(_sketch, sets)), pa.list_(pa.int64()))})
 
     def postings(batches):
         met = set()  # equal sets of a task are posted once
@@ -210,10 +226,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     "size": np.repeat(np.array(sizes, np.int32), n),
                     "place": (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)})
 
-    members = settled(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long"))
+    members = settled(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch array<long>"))
     met = settled(texts.mapInArrow(postings, "shingle long, node long, size int, place int")
                   .repartition("shingle").sortWithinPartitions("shingle", F.col("place") / F.col("size"), "node")
-                  .mapInArrow(lambda batches: _meetings(batches, percent),
+                  .mapInArrow(lambda batches: _meetings(batches, percent, centres),
                               "a long, b long, shingle long, size int, place int"))
     pairs = settled(met.where("b is not null").select("a", "b").distinct())
     crowded = met.where("b is null").select(F.col("a").alias("node"), "shingle", "size", "place")
@@ -223,7 +239,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = settled(_verified(pairs, texts, words, percent))
     groups = components(links)
 
-    rest = settled(_apart(crowded, groups, percent).join(pairs, ["a", "b"], "left_anti"))
+    sketches = members.join(first, ["node", "doc_id"]).select("node", "sketch").dropDuplicates(["node"])
+    rest = settled(_apart(crowded, groups, sketches, percent).join(pairs, ["a", "b"], "left_anti"))
     found = settled(_verified(rest, texts, words, percent))
     if not found.isEmpty():
         groups = merged(groups, found)
