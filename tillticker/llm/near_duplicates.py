@@ -25,6 +25,7 @@ from tillticker.llm.tokens import text_blocks
 
 CENTRES = 4
 SKETCH_BITS = 512
+LARGE, LARGE_BITS = 512, 4096  # sets of so many shingles have a second, finer sketch
 FREQUENT = 100_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
 FREQUENT_SHARE = 1 / 2000
 _BUNDLE = 2_000_000      # shingles counted at a time in a task
@@ -34,10 +35,10 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ np.uint64(0xA5)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
-    """For each of SKETCH_BITS parts of all shingles, whether the set has an odd
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> list[int]:
+    """For each of ``bits`` parts of all shingles, whether the set has an odd
     number of them.  Two sets differ in at least as many shingles as bits."""
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -173,8 +174,19 @@ def _apart(crowded: DataFrame, groups: DataFrame, sketches: DataFrame, percent:
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; ``texts`` has node and text."""
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out."""
+    def close(sketch):
+        differ = F.aggregate(F.zip_with(f"{sketch}_a", f"{sketch}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                             F.lit(0), lambda total, n: total + n)
+        return F.coalesce((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b")), F.lit(True))
+
+    side = lambda c: sketches.toDF(c, *[f"{name}_{c}" for name in sketches.columns[1:]])
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(close("sketch") & close("fine")).select("a", "b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; ``first`` names a document of each node."""
     def verify(batches):
         for batch in batches:
             keep = []
@@ -185,6 +197,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                     keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pa.record_batch({c: batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")})
 
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    texts = written(texts.join(first.join(wanted, "node"), "doc_id").select("node", "text"))
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b") \
         .mapInArrow(verify, "a long, b long")
@@ -207,7 +221,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, centres:
         for ids, sets in _sets(batches, words):
             yield pa.record_batch({"doc_id": ids, "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
                                    "node": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                                   "sketch": pa.array(list(map(_sketch, sets)), pa.list_(pa.int64()))})
+                                   "sketch": pa.array(list(map(_sketch, sets)), pa.list_(pa.int64())),
+                                   "fine": pa.array([_sketch(s, LARGE_BITS) if len(s) >= LARGE else None for s in sets],
+                                                    pa.list_(pa.int64()))})
 
     def postings(batches):
         met = set()  # equal sets of a task are posted once
@@ -226,22 +242,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, centres:
                     "size": np.repeat(np.array(sizes, np.int32), n),
                     "place": (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)})
 
-    members = settled(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch array<long>"))
+    members = settled(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch array<long>, fine array<long>"))
     met = settled(texts.mapInArrow(postings, "shingle long, node long, size int, place int")
                   .repartition("shingle").sortWithinPartitions("shingle", F.col("place") / F.col("size"), "node")
                   .mapInArrow(lambda batches: _meetings(batches, percent, centres),
                               "a long, b long, shingle long, size int, place int"))
-    pairs = settled(met.where("b is not null").select("a", "b").distinct())
     crowded = met.where("b is null").select(F.col("a").alias("node"), "shingle", "size", "place")
     first = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded.select("node")).distinct()
-    texts = written(texts.join(first.join(wanted, "node"), "doc_id").select("node", "text"))
-    links = settled(_verified(pairs, texts, words, percent))
+    sketches = (members.join(first, ["node", "doc_id"])
+                .select("node", F.col("n_shingles").alias("size"), "sketch", "fine").dropDuplicates(["node"]))
+    pairs = settled(_plausible(met.where("b is not null").select("a", "b").distinct(), sketches, percent))
+    links = settled(_verified(pairs, texts, first, words, percent))
     groups = components(links)
 
-    sketches = members.join(first, ["node", "doc_id"]).select("node", "sketch").dropDuplicates(["node"])
-    rest = settled(_apart(crowded, groups, sketches, percent).join(pairs, ["a", "b"], "left_anti"))
-    found = settled(_verified(rest, texts, words, percent))
+    rest = _apart(crowded, groups, sketches.select("node", "sketch"), percent).join(pairs, ["a", "b"], "left_anti")
+    rest = settled(_plausible(rest, sketches, percent))
+    found = settled(_verified(rest, texts, first, words, percent))
     if not found.isEmpty():
         groups = merged(groups, found)
 
