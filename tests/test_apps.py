@@ -4,7 +4,12 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tillticker import apps
+from tillticker.plans import market, retail
+from tillticker.sources.logs import read_log
+from tillticker.streaming import snapshots
 
 FEEDS = ["ticker_table_feed", "industry_leaderboard_feed", "trade_news_feed", "stock_alert_feed",
          "currency_routing_feed", "family_names_feed", "uppercase_feed", "masked_purchase_feed",
@@ -20,7 +25,82 @@ def test_feed_writes_outputs(spark, small_dir, scratch, feed):
 
 def test_masked_purchases_never_show_a_card(spark, small_dir, scratch):
     apps.run_batch(spark, "masked_purchase_feed", small_dir, f"{scratch}/out")
-    from pyspark.sql import functions as F
     lines = spark.read.text(f"{scratch}/out/purchases")
     cards = lines.select(F.get_json_object("value", "$.creditCardNumber").alias("c")).where(F.col("c").isNotNull())
     assert cards.where(F.regexp_replace("c", r"-[^-]*$", "").rlike("[0-9]")).count() == 0
+
+
+def stream_in_two_runs(spark, feed, source, scratch, *tables):
+    """Streams the first half of the logs, stops, and resumes with the rest."""
+    for second in (False, True):
+        for table in tables:
+            rows = read_log(spark, source, table)
+            middle = rows.agg(F.median("record_offset")).first()[0]
+            folder = f"{scratch}/landing/{table}"
+            rows.where((F.col("record_offset") > middle) == F.lit(second)).coalesce(1).write.mode("append").parquet(folder)
+        landing = f"{scratch}/landing" if len(tables) > 1 else folder
+        for query in apps.start_stream(spark, feed, landing, f"{scratch}/out", f"{scratch}/checkpoint",
+                                       {"availableNow": True}):
+            query.awaitTermination()
+    return f"{scratch}/out"
+
+
+def same(left, right):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(left) == rows(right.select(left.columns))
+    assert not left.isEmpty()
+
+
+def test_streamed_leaderboard_text(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "industry_leaderboard_feed", small_dir, scratch, "trade_log")
+    expected = market.industry_leaderboard_feed(spark, small_dir)
+    same(snapshots.read_latest(spark, f"{out}/leaderboard", expected.schema), expected)
+
+
+def test_streamed_ticker_table_and_changes(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "ticker_table_feed", small_dir, scratch, "ticker_updates")
+    changes = spark.read.parquet(f"{out}/changes")
+    last = changes.groupBy("record_key").agg(F.max_by(F.struct("price", "symbol", "deleted"), "batch").alias("c"))
+    same(last.where("not c.deleted").select("record_key", "c.price", "c.symbol"),
+         market.ticker_table_feed(spark, small_dir))
+
+
+def test_streamed_rewards_write_three_outputs(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "rewards_feed", small_dir, scratch, "purchase_log")
+    same(spark.read.parquet(f"{out}/rewards").select("record_offset", "totalRewardPoints"),
+         retail.rewards_feed(spark, small_dir))
+    purchases = retail.masked(retail.purchases(spark, small_dir))
+    trx = spark.read.parquet(f"{out}/customer_trx")
+    same(trx.select("record_offset", "customerId", "creditCardNumber"), purchases)
+    files = trx.select("batch", "customerId", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("batch", "customerId").distinct().count()
+    assert spark.read.text(f"{out}/purchases").count() == purchases.count()
+
+
+def test_streamed_retail_fan_out(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "retail_fan_out", small_dir, scratch, "purchase_log")
+    same(spark.read.parquet(out).select("output", "record_offset", "record_key"), retail.retail_fan_out(spark, small_dir))
+
+
+def test_streamed_trade_news(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "trade_news_feed", small_dir, scratch, "trade_log", "news_items")
+    updates = spark.read.parquet(f"{out}/trade_news")
+    latest = updates.where(F.col("update_batch") == updates.agg(F.max("update_batch")).first()[0])
+    headlines = market.latest_news(spark, small_dir).select(F.col("record_key").alias("industry"), "headline")
+    joined = latest.join(headlines, "industry", "left")
+    assert joined.count() > 0
+    assert joined.where(~F.col("news").eqNullSafe(F.col("headline"))).count() == 0
+
+
+def test_saved_positions_reach_the_scan(spark, small_dir):
+    trades = market.trades(spark, small_dir)
+    marks = {r[0]: r[1] for r in trades.groupBy("record_partition").agg(F.median("record_offset").cast("long")).collect()}
+    first = min(marks)
+    del marks[first]
+    for policy in ("earliest", "latest"):
+        read = market.resume_from_saved_position(spark, small_dir, marks, policy)
+        expected = sum(1 for r in trades.select("record_partition", "record_offset").collect()
+                       if (r[1] > marks[r[0]] if r[0] in marks else policy == "earliest"))
+        assert read.count() == expected
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert not marks or "GreaterThan(record_offset" in plan.split("PushedFilters")[1]

@@ -18,12 +18,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillticker.functions.text import labelled_line, tap_line
 from tillticker.plans import beer, ingest, market, retail, topics
 from tillticker.session import build_session
 from tillticker.sources.json_codec import to_json_object
 from tillticker.schemas import PURCHASE_COLUMNS
+from tillticker.sources.logs import stream_log
+from tillticker.streaming import jobs
 
 
 def _lines(df: DataFrame, label: str, key: str | None, value_cols: list[str], tap: bool = False) -> DataFrame:
@@ -107,30 +110,45 @@ def run_batch(spark: SparkSession, feed: str, source: str, out: str, show: int =
 
 
 def start_stream(spark: SparkSession, feed: str, landing: str, out: str, checkpoint: str,
-                 trigger: dict):
-    """Start the streaming job of one feed; returns the StreamingQuery."""
-    from tillticker.sources.logs import stream_log
-    from tillticker.streaming import jobs
+                 trigger: dict) -> list[StreamingQuery]:
+    """Start the streaming queries of one feed.
+
+    ``landing`` is the folder of the feed's log.  The trade news read two
+    logs, from its folders ``trade_log`` and ``news_items``.
+    """
+    if feed == "trade_news_feed":
+        news = jobs.latest_news_stream(stream_log(spark, f"{landing}/news_items", "news_items"),
+                                       f"{out}/news", f"{checkpoint}/news", trigger)
+        if "availableNow" in trigger:
+            news.awaitTermination()  # the counts then meet all news that have landed
+        trades = stream_log(spark, f"{landing}/trade_log", "trade_log")
+        return [news, jobs.news_lookup_stream(trades, f"{out}/news", f"{out}/trade_news",
+                                              f"{checkpoint}/trade_news", trigger=trigger)]
     table = {"ticker_table_feed": "ticker_updates", "industry_leaderboard_feed": "trade_log",
              "stock_alert_feed": "trade_log", "currency_routing_feed": "beer_orders",
              "rewards_feed": "purchase_log", "purchase_correlation_feed": "purchase_log",
+             "retail_fan_out": "purchase_log",
              "purchase_ingest": "inbound_messages", "trade_ingest": "inbound_messages"}.get(feed)
     if table is None:
         raise SystemExit(f"{feed} has no streaming form")
     s = stream_log(spark, landing, table)
     if feed == "ticker_table_feed":
-        return jobs.latest_ticker_stream(s, out, checkpoint, trigger)
+        return [jobs.latest_ticker_stream(s, out, checkpoint, trigger, changes_root=f"{out}/changes")]
     if feed == "industry_leaderboard_feed":
-        return jobs.top_symbols_stream(s, f"{out}/totals", f"{out}/ranking", checkpoint, trigger=trigger)
+        return [jobs.top_symbols_stream(s, f"{out}/totals", f"{out}/ranking", checkpoint, trigger=trigger,
+                                        leaderboard_root=f"{out}/leaderboard")]
     if feed == "stock_alert_feed":
-        return jobs.alert_ticks_stream(s, out, checkpoint)
+        return [jobs.alert_ticks_stream(s, out, checkpoint)]
     if feed == "currency_routing_feed":
-        return jobs.currency_routing_stream(s, out, checkpoint, trigger)
+        return [jobs.currency_routing_stream(s, out, checkpoint, trigger)]
     if feed == "rewards_feed":
-        return jobs.running_rewards_stream(s, out, checkpoint, trigger)
+        return [jobs.running_rewards_stream(s, f"{out}/rewards", f"{checkpoint}/rewards", trigger),
+                jobs.masked_purchases_stream(s, out, f"{checkpoint}/purchases", trigger=trigger)]
     if feed == "purchase_correlation_feed":
-        return jobs.purchase_pairs_stream(s, out, checkpoint, trigger=trigger)
-    return jobs.message_ingest_stream(s, out, checkpoint, trigger)
+        return [jobs.purchase_pairs_stream(s, out, checkpoint, trigger=trigger)]
+    if feed == "retail_fan_out":
+        return [jobs.retail_fan_out_stream(s, out, checkpoint, trigger)]
+    return [jobs.message_ingest_stream(s, out, checkpoint, trigger)]
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -152,8 +170,11 @@ def main(argv: list[str] | None = None) -> int:
         run_batch(spark, args.feed, args.source, args.out, args.show)
         return 0
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger} seconds"}
-    query = start_stream(spark, args.feed, args.landing, args.out, args.checkpoint, trigger)
-    query.awaitTermination()
+    queries = start_stream(spark, args.feed, args.landing, args.out, args.checkpoint, trigger)
+    if not args.available_now:
+        spark.streams.awaitAnyTermination()  # none ends by itself, so one that does has failed
+    for query in queries:
+        query.awaitTermination()
     return 0
 
 

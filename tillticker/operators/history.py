@@ -58,11 +58,10 @@ def ranking_history(deltas: DataFrame, group: str, item: str, value: str, interv
                  .withColumn("_jl", F.expr("shiftright(_x + shiftleft(1L, _h) - 1, _h)"))
                  .withColumn("_jr", F.expr("shiftright(_next, _h) - 1")))
     ends = per_level.select(group, item, value, "_h", "_jl", "_jr",
-                            F.explode(F.array("_jl", "_jr")).alias("_j"))
+                            F.explode(F.array_distinct(F.array("_jl", "_jr"))).alias("_j"))
     parent_inside = (F.expr("2 * shiftright(_j, 1)") >= F.col("_jl")) & \
                     (F.expr("2 * shiftright(_j, 1) + 1") <= F.col("_jr"))
     placed = (ends.where((F.col("_j") >= F.col("_jl")) & (F.col("_j") <= F.col("_jr")) & ~parent_inside)
-              .dropDuplicates([group, item, "_h", "_j"])
               .select(group, item, value, "_h", "_j"))
     node_rank = Window.partitionBy(group, "_h", "_j").orderBy(F.col(value).desc(), F.col(item).asc())
     node_top = (placed.withColumn("_r", F.row_number().over(node_rank))

@@ -66,9 +66,11 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def decoded(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed raw messages, one per record, decoded with reject reasons."""
-    return decode_messages(distinct_records(read_log(spark, source_dir, "inbound_messages")))
+def decoded(spark: SparkSession, source_dir: str, *topics: str) -> DataFrame:
+    """Landed raw messages of ``topics`` (all when none are named), one per
+    record, decoded with reject reasons."""
+    raw = read_log(spark, source_dir, "inbound_messages")
+    return decode_messages(distinct_records(raw.where(F.col("topic").isin(*topics)) if topics else raw))
 
 
 def accepted_purchases(dec: DataFrame) -> DataFrame:
@@ -89,17 +91,17 @@ def rejects(dec: DataFrame) -> DataFrame:
 
 def purchase_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed purchases decoded from raw JSON messages."""
-    return accepted_purchases(decoded(spark, source_dir))
+    return accepted_purchases(decoded(spark, source_dir, PURCHASE_TOPIC))
 
 
 def trade_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed trades decoded from raw JSON messages."""
-    return accepted_trades(decoded(spark, source_dir))
+    return accepted_trades(decoded(spark, source_dir, TRADE_TOPIC))
 
 
 def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw purchase and trade messages that could not be decoded."""
-    return rejects(decoded(spark, source_dir))
+    return rejects(decoded(spark, source_dir, PURCHASE_TOPIC, TRADE_TOPIC))
 
 
 def strict(dec: DataFrame) -> DataFrame:

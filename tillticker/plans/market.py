@@ -20,6 +20,8 @@ TABLE_COMMIT_SECONDS = 15
 # Number of symbols in each industry leaderboard.
 LEADERBOARD_SIZE = 5
 SUMMARY_KEY = ["customerId", "stockTicker", "industry"]
+# Saved positions (one per source partition) that are written as a filter.
+MOST_FILTERED_MARKS = 500
 
 
 # ---------------------------------------------------------------- tickers
@@ -297,22 +299,27 @@ def from_saved_position(df: DataFrame, marks: Mapping[int, int] | DataFrame | No
 
     Partitions without a mark start at the earliest record, or read
     nothing under policy 'latest'; a saved mark always beats the policy.
-    ``marks`` may be a small mapping or a DataFrame of
-    (record_partition, mark) rows; the filter on offsets reaches the scan.
+    ``marks`` is a mapping or a DataFrame of (record_partition, mark) rows.
+    Up to ``MOST_FILTERED_MARKS`` of them become a plain filter, which
+    reaches the scan; more are joined.
     """
     if policy not in ("earliest", "latest"):
         raise ValueError(f"unknown start policy {policy!r}")
-    spark = df.sparkSession
-    if marks is None or isinstance(marks, Mapping):
-        rows = [(int(p), int(o)) for p, o in (marks or {}).items()]
-        marks_df = spark.createDataFrame(rows, "record_partition int, mark long")
-    else:
-        marks_df = marks.select("record_partition", "mark")
-    # One mark per source partition: a bounded table, broadcast to the scan.
-    joined = df.join(F.broadcast(marks_df), "record_partition", "left")
-    unmarked_ok = F.lit(policy == "earliest")
-    keep = F.when(F.col("mark").isNull(), unmarked_ok).otherwise(F.col("record_offset") > F.col("mark"))
-    return joined.where(keep).drop("mark")
+    if isinstance(marks, DataFrame):
+        saved = marks.where(F.col("mark").isNotNull()).select("record_partition", "mark")
+        rows = saved.take(MOST_FILTERED_MARKS + 1)
+        if len(rows) > MOST_FILTERED_MARKS:
+            unmarked = F.col("mark").isNull() & F.lit(policy == "earliest")
+            return (df.join(saved, "record_partition", "left")
+                    .where(unmarked | (F.col("record_offset") > F.col("mark"))).drop("mark"))
+        marks = {r["record_partition"]: r["mark"] for r in rows}
+    partition = F.col("record_partition")
+    keep = F.lit(policy == "earliest")
+    if marks:
+        keep = keep & (partition.isNull() | ~partition.isin([int(p) for p in marks]))
+    for p, mark in (marks or {}).items():
+        keep = keep | ((partition == int(p)) & (F.col("record_offset") > int(mark)))
+    return df.where(keep)
 
 
 def resume_from_saved_position(spark: SparkSession, source_dir: str,

@@ -24,8 +24,9 @@ from tillticker.operators import aggregates, joins, routing, tables
 from tillticker.operators.analytics import LOOKBACK
 from tillticker.plans import ingest
 from tillticker.plans.market import SUMMARY_KEY
-from tillticker.plans.retail import coffee_electronics, masked, reward_columns
-from tillticker.schemas import ARRIVAL_ORDER
+from tillticker.plans.retail import coffee_electronics, masked, reward_columns, write_colocated
+from tillticker.schemas import ARRIVAL_ORDER, PURCHASE_COLUMNS
+from tillticker.sources.json_codec import to_json_object
 from tillticker.streaming import snapshots
 from tillticker.streaming.runner import start_batches, start_files
 
@@ -55,10 +56,13 @@ def volume_by_symbol_stream(trades: DataFrame, out_root: str, checkpoint: str,
 
 
 def top_symbols_stream(trades: DataFrame, totals_root: str, ranking_root: str, checkpoint: str,
-                       k: int = 5, trigger: dict | None = None) -> StreamingQuery:
+                       k: int = 5, trigger: dict | None = None,
+                       leaderboard_root: str | None = None) -> StreamingQuery:
     """The top ``k`` symbols per industry, re-ranked only for industries a
     batch touched.  Every symbol's total is kept (not only the top k), so
-    a symbol that fell out returns when it grows again."""
+    a symbol that fell out returns when it grows again.  With
+    ``leaderboard_root`` each batch also publishes the rankings as text, one
+    line per industry."""
     totals = aggregates.volume_by_symbol(trades)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -80,7 +84,9 @@ def top_symbols_stream(trades: DataFrame, totals_root: str, ranking_root: str, c
         def merge(prev: DataFrame, new: DataFrame) -> DataFrame:
             return prev.join(touched, "industry", "left_anti").unionByName(new)
 
-        snapshots.upsert(ranked, batch_id, ranking_root, ["industry"], merge=merge)
+        ranking = snapshots.upsert(ranked, batch_id, ranking_root, ["industry"], merge=merge)
+        if leaderboard_root:
+            snapshots.write_version(aggregates.leaderboard_text(ranking), leaderboard_root, batch_id)
 
     return start_batches(totals, batch, checkpoint, "update", trigger)
 
@@ -145,6 +151,20 @@ def running_rewards_stream(purchases: DataFrame, out_path: str, checkpoint: str,
     return start_files(out, out_path, checkpoint, trigger=trigger)
 
 
+def masked_purchases_stream(purchases: DataFrame, out_root: str, checkpoint: str, partitions: int = 8,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Masked purchases as JSON lines (``purchases``) and as rows with each
+    customer's purchases in one partition (``customer_trx``).  Both are
+    written under their batch id, so a replayed batch doubles nothing."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        m = masked(df)
+        (m.select(to_json_object(PURCHASE_COLUMNS).alias("value"))
+         .write.mode("overwrite").text(f"{out_root}/purchases/batch={batch_id}"))
+        write_colocated(m, f"{out_root}/customer_trx/batch={batch_id}", partitions)
+
+    return start_batches(purchases, batch, checkpoint, "append", trigger)
+
+
 # ----------------------------------------------------------- currency routing
 
 ROUTED_OUT = ("record_offset long, record_partition int, record_ts timestamp, currency string, "

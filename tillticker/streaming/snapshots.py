@@ -72,4 +72,4 @@ def upsert(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
     else:
         merged = merge(previous, batch)
     write_version(merged, root, batch_id)
-    return merged
+    return spark.read.schema(batch.schema).parquet(version_path(root, batch_id))
