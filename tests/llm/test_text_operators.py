@@ -157,6 +157,20 @@ def test_forest_tells_secrets_from_digests(spark, frame):
     assert all(r.value_sha256 == hashlib.sha256(digest(r.doc_id).encode()).hexdigest() and r.place == 6 for r in found)
 
 
+def test_secrets_inside_a_word_are_candidates(frame):
+    # The credentials are made up for the test.
+    key = hashlib.sha1(b"made up").hexdigest()
+    texts = {f"token={key}&user=bob": key, f'{{"api_key":"{key}","env":"prod"}}': key,
+             f"postgres://app:{key}@db.internal:5432/main": key, "postgres://app:tulip@db:1/x": "tulip",
+             "password=hunter2;": "hunter2", 'the password: "correcthorse", he said': "correcthorse",
+             f'"{key}==","next"': key + "==", f"{key}.{key[::-1]}.x": key, f"x,{key[::-1]},{key},y": key}
+    found = defaultdict(set)
+    for row in secret_scan.candidates(frame(list(enumerate(texts))), "doc_id").collect():
+        found[row.doc_id].add(row.value)
+    assert [i for i, value in enumerate(texts.values()) if value not in found[i]] == []
+    assert secret_scan.candidates(frame([(1, "plain words and hunter2 only")]), "doc_id").count() == 0
+
+
 def test_empty_tables(frame):
     docs = frame([])
     for result in (near_duplicates.near_duplicates(docs), repeated_passages.remove_repeats(docs),
