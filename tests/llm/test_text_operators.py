@@ -118,6 +118,17 @@ def test_cutoffs_spare_good_documents(spark, frame):
     assert free.where("kept").count() == 1600
 
 
+def test_cutoffs_use_every_labelled_document(spark):
+    # 1.8 % of good documents have symbols; only a large number of them proves that this is below 2 %.
+    measures = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(100).alias("n_words"), F.lit(10).alias("n_lines"),
+        F.when(F.col("id") % 1000 < 18, 50).otherwise(0).alias("n_symbols"), F.lit(0).alias("n_dup_lines"),
+        F.lit(0).alias("n_repeat_words"), F.lit(400).alias("word_chars"))
+    labels = measures.select("doc_id", F.lit(1).alias("quality"))
+    cutoffs = {r.rule: r.cutoff for r in quality.fit_cutoffs(measures, labels, "lang").collect()}
+    assert cutoffs["symbols"] == pytest.approx(1 / quality.CUTOFFS)
+
+
 def test_chance_of_few_rejections_is_binomial(spark):
     from math import comb
     row = spark.createDataFrame([(3, 100)], "k int, n int").select(quality._chance_of_so_few("k", "n", 0.1)).first()

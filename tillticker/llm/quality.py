@@ -19,7 +19,6 @@ from tillticker.llm.storage import settled, text_of
 
 SYMBOLS = "#*$%&|<>"
 CUTOFFS = 24
-LABELLED = 20_000   # most labelled good documents that a stratum is tested on
 # Shares that speak against a document, and the highest cutoff tried for each.
 RULES = {
     "symbols": ("n_symbols / greatest(n_words, 1)", 1.0),
@@ -104,9 +103,7 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, allowed: f
     at once with probability 1 - ``error``.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    sample = Window.partitionBy("_stratum").orderBy(F.xxhash64("doc_id"), "doc_id")
-    good = (measures.join(good, "doc_id").withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
-            .withColumn("_at", F.row_number().over(sample)).where(F.col("_at") <= LABELLED))
+    good = measures.join(good, "doc_id").withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     shares = F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).cast("double").alias("share"), F.lit(top).alias("top"))
                        for name, (share, top) in RULES.items()])
     # How many cutoffs each document passes tells what every cutoff rejects.
