@@ -193,3 +193,11 @@ def test_queries_return_every_document(spark, small_documents, query):
     ids = spark.read.parquet(os.path.join(small_documents, "documents.parquet")).select("doc_id")
     found = query(spark, small_documents).select("doc_id")
     assert found.count() == ids.count() and found.exceptAll(ids).count() == 0
+
+
+def test_a_gzip_member_can_hold_several_records():
+    records = [warc._record(i, "http://x", b"page %d" % i * 50, "D", None, "2026-01-01T00:00:00Z") for i in range(3)]
+    # The bytes between the records are damaged on purpose.
+    data = gzip.compress(records[0] + records[1] + b"damaged" + records[2])
+    assert [(start, end, f and f["warc-record-id"]) for start, end, f in warc.salvage(data)] == [
+        (0, len(data), name) for name in ("<urn:page:0>", "<urn:page:1>", None, "<urn:page:2>")]

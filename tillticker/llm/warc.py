@@ -74,14 +74,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
      .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def _parse(data: bytes) -> tuple[dict, int] | None:
-    """The record at the start of ``data`` and its length, if it is whole and
-    its block digest holds."""
-    head = data.find(b"\r\n\r\n")
-    if not data.startswith(VERSION) or head < 0:
+def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
+    """The record that begins ``at`` and where it ends, if it is whole and its
+    block digest holds."""
+    head = data.find(b"\r\n\r\n", at)
+    if not data.startswith(VERSION, at) or head < 0:
         return None
     fields = {k.strip().lower(): v.strip() for k, _, v in
-              (line.partition(":") for line in data[:head].decode("utf-8", "replace").split("\r\n")[1:])}
+              (line.partition(":") for line in data[at:head].decode("utf-8", "replace").split("\r\n")[1:])}
     size = fields.get("content-length", "")
     if not size.isdecimal() or data[head + 4 + int(size):head + 8 + int(size)] != b"\r\n\r\n":
         return None
@@ -92,35 +92,38 @@ def _parse(data: bytes) -> tuple[dict, int] | None:
     return fields | {"block": block}, head + 8 + int(size)
 
 
-def salvage(data: bytes):
-    """Yields (start, end, fields) for each record of an archive, gzipped by
-    record or plain, and (start, end, None) for each span of bytes that holds
-    no whole record.
+def salvage(data: bytes, gzipped: bool = True):
+    """Yields (start, end, fields) for each record of an archive, gzipped or
+    plain, and (start, end, None) for each span of bytes that holds no whole
+    record.
 
     After a failed check the search goes on at the next gzip member or
-    version line that begins a valid record.
+    version line that begins a valid record.  What a gzip member holds, records
+    and spans without one, has the start and end of the member.  Without
+    ``gzipped`` only plain records are looked for.
     """
     at = lost = 0
-    marks = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+    marks = re.compile((re.escape(MEMBER) + b"|" if gzipped else b"") + re.escape(VERSION))
     while at < len(data):
-        found = None
-        if data.startswith(MEMBER, at):
+        found, end = [], at
+        if gzipped and data.startswith(MEMBER, at):
             unpacker = zlib.decompressobj(31)
             try:
                 plain = unpacker.decompress(memoryview(data)[at:])
                 if unpacker.eof:
-                    end = len(data) - len(unpacker.unused_data)
-                    found = ({}, end) if not plain else (parsed := _parse(plain)) and (parsed[0], end)
+                    found = [fields for _, _, fields in salvage(plain, gzipped=False)]
+                    if any(found) or not plain:
+                        end = len(data) - len(unpacker.unused_data)
             except zlib.error:
                 pass
-        elif data.startswith(VERSION, at) and (parsed := _parse(data[at:] if at else data)):
-            found = parsed[0], at + parsed[1]
-        if found:
+        elif parsed := _parse(data, at):
+            found, end = [parsed[0]], parsed[1]
+        if end > at:
             if lost < at:
                 yield lost, at, None
-            if found[0]:
-                yield at, found[1], found[0]
-            at = lost = found[1]
+            for fields in found:
+                yield at, end, fields
+            at = lost = end
         else:
             following = marks.search(data, at + 1)
             at = following.start() if following else len(data)
