@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -33,12 +34,14 @@ def odd_documents(frame):
 def whole_tokenizer():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_are_those_of_the_uncut_text(whole_tokenizer):
-    texts = [t or "" for t in ODD]
+    rng = random.Random(3)
+    marks = [*"ab 'stmdrevl\t\n\n   .,#12", "\u00a0", "\u3000", "\x1c", "\r\n", "é", "中", "½", "'re", "<|endoftext|>", "\0"]
+    texts = [t or "" for t in ODD] + ["a\tb\tc\n\n"]
+    texts += ["".join(rng.choices(marks, k=rng.randint(0, 25))) for _ in range(20_000)]
     ids, counts = TextEncoder(Path(default_tokenizer()).read_text()).encode(pa.array(texts))
     parts = np.split(ids, np.cumsum(counts)[:-1])
     assert [p.tolist() for p in parts] == [whole_tokenizer(t) for t in texts]

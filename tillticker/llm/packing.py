@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillticker.llm.ranks import shuffled, totals_before
 from tillticker.llm.storage import text_of
-from tillticker.llm.tokens import shared_encoder, text_blocks
+from tillticker.llm.tokens import TextEncoder, text_blocks
 
 CAPACITY = 1024
 PLAN_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     any.  A null text counts as empty and is one piece of the end id.
     """
     def encode(batches):
-        encoder = shared_encoder(tokenizer_json)
+        encoder = TextEncoder(tokenizer_json)
         for batch in batches:
             for at, n in text_blocks(batch.column("text")):
                 ids, counts = encoder.encode(batch.column("text").slice(at, n))

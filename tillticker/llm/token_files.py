@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillticker.llm.storage import settled, text_of
-from tillticker.llm.tokens import shared_encoder, text_blocks
+from tillticker.llm.tokens import TextEncoder, text_blocks
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
@@ -26,7 +26,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
     text counts as empty.  Repeated doc_ids stay next to each other.
     """
     def encode(batches):
-        encoder = shared_encoder(tokenizer_json)
+        encoder = TextEncoder(tokenizer_json)
         for batch in batches:
             for at, n in text_blocks(batch.column("text")):
                 ids, counts = encoder.encode(batch.column("text").slice(at, n))

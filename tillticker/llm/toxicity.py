@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillticker.llm.bytescan import distinct, mixed
-from tillticker.llm.storage import text_of
+from tillticker.llm.storage import text_of, written
 from tillticker.llm.tokens import text_blocks
 
 SIZES = (4, 5, 6)              # characters in an n-gram
 BITS = 20                      # n-grams are told apart by this many bits of their hashes
 LABELLED = {1: 5_000, 0: 8_000}  # most labelled documents to learn from, by label
 LEAST_DOCUMENTS = 4            # in which an n-gram must occur to be a feature
-LEAST_RATIO = 0.7              # n-grams with smaller log-count ratios are left out, so short texts look harmless
+LEAST_ERRORS = 3               # standard errors by which a feature's log-count ratio differs from 0
+EMPTY_SHARE = 0.05             # weight of an empty text, which counts as harmless, among all examples
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,24 +47,27 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, rounds: int = 150) -> np.ndarray:
-    """Weights of all hashed n-grams, and the intercept at the end."""
-    size = 1 << BITS
-    toxic, other = (np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == k] or [rows[0][:0]]),
-                                minlength=size) for k in (1, 0))
-    p, q = (toxic + 1) / (max(1, (labels == 1).sum()) + 2), (other + 1) / (max(1, (labels == 0).sum()) + 2)
-    ratio = np.log(p / q)
-    ratio[(toxic + other < LEAST_DOCUMENTS) | (ratio < LEAST_RATIO)] = 0
-    features = np.flatnonzero(ratio)
-    place = np.zeros(size, np.int64)
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of each text, and the text of each."""
+    hashes, owner = _grams(texts)
+    keys = distinct((owner.astype(np.int64) << BITS) | hashes)
+    return keys & ((1 << BITS) - 1), keys >> BITS
+
+
+def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, ratios: np.ndarray,
+         steps: int = 150) -> np.ndarray:
+    """Weights of all hashed n-grams, and the intercept at the end.  ``rows`` has
+    the n-grams with a ratio that each document holds."""
+    features = np.flatnonzero(ratios)
+    place = np.zeros(len(ratios), np.int64)
     place[features] = np.arange(len(features))
-    rows = [place[r[ratio[r] != 0]] for r in rows]
-    counts = np.array(list(map(len, rows)))
-    at, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), counts)
-    scale = ratio[features]
+    rows = [*rows, np.zeros(0, np.int64)]
+    labels, importance = np.append(labels, 0), np.append(importance, EMPTY_SHARE * importance.sum())
+    at, owner = place[np.concatenate(rows)], np.repeat(np.arange(len(rows)), list(map(len, rows)))
+    scale = ratios[features]
     weights, bias = np.zeros(len(features)), 0.0
     moment, speed = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-    for step in range(1, rounds + 1):  # Adam on the mean log loss with a small ridge
+    for step in range(1, steps + 1):  # Adam on the mean log loss with a small ridge
         total = np.bincount(owner, (weights * scale)[at], minlength=len(rows)) + bias
         error = importance * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels)
         slope = np.bincount(at, error[owner], minlength=len(features)) * scale / importance.sum() + 1e-4 * weights
@@ -71,53 +75,83 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, rou
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope ** 2
         change = 0.03 * (moment / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
-    model = np.zeros(size + 1, np.float32)
+    model = np.zeros(len(ratios) + 1, np.float32)
     model[features], model[-1] = weights * scale, bias
     return model
 
 
+def log_count_ratios(texts: DataFrame) -> np.ndarray:
+    """The naive Bayes ratio of each hashed n-gram over ``texts`` (text, toxic),
+    0 for n-grams that are rare or whose ratio may be chance."""
+    def count(batches):
+        found = np.zeros((2, 1 << BITS), np.int64)
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy()
+            for at, n in text_blocks(batch.column("text"), 1 << 20):
+                grams, owner = _distinct_grams(batch.column("text").slice(at, n))
+                found += np.bincount(grams + (toxic[at:at + n][owner] << BITS), minlength=2 << BITS).reshape(2, -1)
+        grams = np.flatnonzero(found.any(axis=0))
+        yield pa.record_batch({"gram": pa.array(grams), "toxic": pa.array(found[1, grams]), "other": pa.array(found[0, grams])})
+
+    sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
+    ratio = (F.log((F.col("toxic") + 1) / (sizes.get(1, 0) + 2)) - F.log((F.col("other") + 1) / (sizes.get(0, 0) + 2)))
+    features = (texts.select("text", F.col("toxic").cast("long")).mapInArrow(count, "gram long, toxic long, other long")
+                .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+                .where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS)
+                .select("gram", ratio.alias("ratio"), F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1)).alias("error"))
+                .where(F.abs("ratio") >= LEAST_ERRORS * F.col("error")).select("gram", "ratio").collect())  # 2^BITS at most
+    ratios = np.zeros(1 << BITS)
+    for gram, value in features:
+        ratios[gram] = value
+    return ratios
+
+
 def train(docs: DataFrame, labels: DataFrame, most: dict[int, int] | None = None) -> np.ndarray:
     """The classifier for ``docs`` (doc_id, text), learned from ``labels``
     (doc_id, toxic: 0 or 1).
 
     Learns from at most ``most`` labelled documents of each label, chosen by a
-    hash of doc_id, in one task; the intercept follows the shares of all
-    labels.  Null labels are left out.  Without both labels every score is 0.
+    hash of doc_id; the intercept follows the shares of all labels.  Null
+    labels are left out.  Without both labels every score is 0.
     """
     most = most or LABELLED
     labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     shares = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
     model = np.zeros((1 << BITS) + 1, np.float32)
+    model[-1] = -np.inf
     if len(shares) < 2:
-        model[-1] = -np.inf
         return model
     chosen = None
     for label, limit in most.items():
         part = labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
         chosen = part if chosen is None else chosen.union(part)
     weight = {label: n / min(n, most[label]) for label, n in shares.items()}
+    # The chosen ids are a few thousand, whatever the size of the corpus.
+    texts = written(docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+                    .join(F.broadcast(chosen), "doc_id").repartition(4, "doc_id"))
+    ratios = log_count_ratios(texts)
 
-    def learn(batches):
-        rows, marks = [], []
+    def features(batches):
         for batch in batches:
             for at, n in text_blocks(batch.column("text"), 1 << 20):
-                hashes, owner = _grams(batch.column("text").slice(at, n))
-                keys = distinct((owner.astype(np.int64) << BITS) | hashes)
-                bounds = np.searchsorted(keys, np.arange(1, n) << BITS)
-                rows += np.split((keys & ((1 << BITS) - 1)).astype(np.uint32), bounds)
-                marks += batch.column("toxic").slice(at, n).to_pylist()
-        if rows:
-            marks = np.array(marks)
-            fitted = _fit(rows, marks, np.where(marks == 1, weight[1], weight[0]))
-            yield pa.record_batch({"model": pa.array([fitted.tobytes()], pa.binary())})
+                grams, owner = _distinct_grams(batch.column("text").slice(at, n))
+                known = ratios[grams] != 0
+                bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[known], minlength=n))]).astype(np.int32)
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, n), "toxic": batch.column("toxic").slice(at, n),
+                                       "grams": pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams[known].astype(np.int32)))})
 
-    # The chosen ids are a few thousand, whatever the size of the corpus.
-    found = (docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
-             .repartition(1).mapInArrow(learn, "model binary").collect())
-    if not found:
-        model[-1] = -np.inf
-        return model
-    return np.frombuffer(found[0][0], np.float32)
+    def learn(batches):
+        tables = list(batches)
+        if tables:
+            rows = pa.Table.from_batches(tables).sort_by("doc_id").combine_chunks()
+            marks = rows["toxic"].to_numpy()
+            grams = [np.asarray(g, np.int64) for g in rows["grams"].to_pylist()]
+            yield pa.record_batch({"model": pa.array([_fit(grams, marks, np.where(marks == 1, weight[1], weight[0]),
+                                                           ratios).tobytes()], pa.binary())})
+
+    found = (texts.mapInArrow(features, "doc_id long, toxic int, grams array<int>").repartition(1)
+             .mapInArrow(learn, "model binary").collect())
+    return np.frombuffer(found[0][0], np.float32) if found else model
 
 
 def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -125,7 +159,7 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
     like those labelled toxic.
 
     Whole texts count.  Null and empty texts get the score of a text
-    without any telling n-gram.  Other columns stay as they are, but for one
+    without any telling n-gram, which is low.  Other columns stay as they are, but for one
     of the same name, which is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -135,7 +169,7 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
             weights = shared.value
             totals = []
             texts = batch.column(batch.num_columns - 1)
-            for at, n in text_blocks(texts):
+            for at, n in text_blocks(texts, 1 << 20):
                 hashes, owner = _grams(texts.slice(at, n))
                 telling = weights[hashes] != 0
                 keys = distinct((owner[telling].astype(np.int64) << BITS) | hashes[telling])
