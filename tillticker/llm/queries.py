@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillticker.llm import (exact_duplicates, mixing, near_duplicates, packing, quality, repeated_passages,
-                            token_files, toxicity, warc)
+from tillticker.llm import (exact_duplicates, lexical_search, license_scan, mixing, near_duplicates, packing, quality,
+                            repeated_passages, token_files, toxicity, warc)
 from tillticker.llm.storage import settled, shared_folder
 from tillticker.llm.tokens import default_tokenizer
 
@@ -86,3 +86,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text measures and whether the quality rules keep it."""
     return quality.quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or whose wording it holds."""
+    return license_scan.license_labels(license_scan.licenses(_table(spark, folder, "documents")))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
