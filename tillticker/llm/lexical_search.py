@@ -229,5 +229,6 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
         block = found.join(F.broadcast(named), "item").select("item_id", "rank", "doc_id", "score")
         result = block if result is None else result.unionByName(block)
     if result is None:
-        return spark.createDataFrame([], items.select("item_id").schema.add("rank", "int").add("doc_id", "long").add("score", "long"))
+        return spark.createDataFrame([], items.select("item_id").schema.add("rank", "integer").add("doc_id", "long")
+                                     .add("score", "long"))
     return result
