@@ -204,3 +204,26 @@ def test_a_gzip_member_can_hold_several_records():
     data = gzip.compress(records[0] + records[1] + b"damaged" + records[2])
     assert [(start, end, f and f["warc-record-id"]) for start, end, f in warc.salvage(data)] == [
         (0, len(data), name) for name in ("<urn:page:0>", "<urn:page:1>", None, "<urn:page:2>")]
+
+
+def test_large_archives_are_unpacked_once():
+    records = [warc._record(i, "http://x", b"page %d" % i * 50, "D", None, "2026-01-01T00:00:00Z") for i in range(4000)]
+    data = b"".join(gzip.compress(r, 1) for r in records) * 20
+    handed = []
+    unpack = zlib.decompressobj
+
+    class Counted:
+        def __init__(self, bits):
+            self.unpacker = unpack(bits)
+
+        def __getattr__(self, name):
+            return getattr(self.unpacker, name)
+
+        def decompress(self, part):
+            handed.append(len(part))
+            return self.unpacker.decompress(part)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc.zlib, "decompressobj", Counted)
+        assert sum(f is not None for _, _, f in warc.salvage(data)) == 80_000
+    assert sum(handed) <= 80_000 * warc.PACKED_BYTES

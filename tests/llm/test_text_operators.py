@@ -135,6 +135,19 @@ def test_chance_of_few_rejections_is_binomial(spark):
     assert row[0] == pytest.approx(sum(comb(100, i) * 0.1 ** i * 0.9 ** (100 - i) for i in range(4)))
 
 
+def test_rules_together_spare_good_documents(spark):
+    # Each rule would reject 1.2 % of good documents, other ones each time.
+    outlier = lambda number, high, low: F.when(F.pmod(F.xxhash64("id", F.lit(number)), F.lit(250)) < 3, high).otherwise(low)
+    measures = spark.range(100_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(100).alias("n_words"), F.lit(10).alias("n_lines"),
+        outlier(1, 50, 0).alias("n_symbols"), outlier(2, 5, 0).alias("n_dup_lines"),
+        outlier(3, 30, 0).alias("n_repeat_words"), outlier(4, 1500, 400).alias("word_chars"))
+    cutoffs = {r.rule: r.cutoff for r in quality.fit_cutoffs(
+        measures, measures.select("doc_id", F.lit(1).alias("quality")), "lang").collect()}
+    lost = " or ".join(f"{share} > {cutoffs[rule]}" for rule, (share, _) in quality.RULES.items() if rule in cutoffs)
+    assert lost and measures.where(lost).count() <= 2000
+
+
 def test_toxic_words_are_learned(spark, frame):
     rng = random.Random(6)
     rows = []

@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee against losing good documents.
 
 A rule rejects documents in which some share, such as that of repeated words,
-exceeds a cutoff.  On labelled documents each candidate cutoff of each rule is
-tested for each stratum: were the true rate of good documents that it rejects
-above the allowed one, so few rejections would be seen with a probability of
-at most ``error``, divided by the number of tests.  The strictest cutoff that
-passes with all looser ones is used; a stratum with too few labels gets none.
+exceeds a cutoff.  Half of the labelled good documents of a stratum suggest ever
+stricter sets of cutoffs, one for each rule.  The other half tests the sets, the
+loosest first: were the true rate of good documents that any of the rules rejects
+above the allowed one, so few rejections would be seen with a probability of at
+most ``error``, divided by the number of strata.  The first set that fails ends
+the tests of a stratum, so their number needs no further correction, and the last
+set that passed is used.  A stratum with too few labels gets none.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from tillticker.llm.mixing import WORD
 from tillticker.llm.storage import settled, text_of
 
 SYMBOLS = "#*$%&|<>"
-CUTOFFS = 24
+CUTOFFS = 24   # candidates of each rule
+LEVELS = 20    # sets of cutoffs that are tested at most
 # Shares that speak against a document, and the highest cutoff tried for each.
 RULES = {
     "symbols": ("n_symbols / greatest(n_words, 1)", 1.0),
@@ -41,15 +44,15 @@ def _with_equal_neighbour(ordered: Column, key) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more."""
-    place = F.lit((1 << 24) - 1)
+    place = F.lit((1 << 31) - 1)
     windows = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
                           lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
 
     def count(hashes):
-        # Sorted by 40 bits of the hash with the place behind them, equal windows
+        # Sorted by 33 bits of the hash with the place behind them, equal windows
         # are neighbours; the few found are then compared by the whole hash.
-        packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-1 << 24)).bitwiseOR(i.cast("long"))))
-        likely = _let(packed, lambda s: _with_equal_neighbour(s, lambda v: F.shiftright(v, 24)))
+        packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-1 << 31)).bitwiseOR(i.cast("long"))))
+        likely = _let(packed, lambda s: _with_equal_neighbour(s, lambda v: F.shiftright(v, 31)))
         whole = F.array_sort(F.transform(likely, lambda v: F.struct(
             F.get(hashes, v.bitwiseAND(place).cast("int")).alias("hash"), v.bitwiseAND(place).alias("place"))))
         sure = _let(whole, lambda s: _with_equal_neighbour(s, lambda v: v["hash"]))
@@ -96,35 +99,49 @@ def _chance_of_so_few(rejected: str, good: str, rate: float) -> Column:
 
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, allowed: float = 0.02,
                 error: float = 0.05) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest cutoff of each rule that rejects at
-    most the share ``allowed`` of good documents.
+    """(stratum, rule, cutoff): the strictest cutoffs that together reject at most
+    the share ``allowed`` of a stratum's good documents.
 
-    ``labels`` has doc_id and quality (1: good).  All rows of the result hold
-    at once with probability 1 - ``error``.
+    ``labels`` has doc_id and quality (1: good).  This holds for all strata at
+    once with probability 1 - ``error``.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    good = measures.join(good, "doc_id").withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
-    shares = F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).cast("double").alias("share"), F.lit(top).alias("top"))
-                       for name, (share, top) in RULES.items()])
-    # How many cutoffs each document passes tells what every cutoff rejects.
-    steps = (good.select("_stratum", F.explode(shares).alias("s"))
-             .select("_stratum", "s.rule", "s.top",
-                     F.least(F.ceil(F.col("s.share") / F.col("s.top") * CUTOFFS), F.lit(CUTOFFS + 1)).alias("step"))
-             .groupBy("_stratum", "rule", "top", "step").count())
-    steps = steps.groupBy("_stratum", "rule", "top").agg(
-        F.sum("count").alias("good"), F.collect_list(F.struct("step", "count")).alias("steps"))  # CUTOFFS + 2 at most
-    tests = steps.select("_stratum", "rule", "top", "good", F.explode(F.sequence(F.lit(1), F.lit(CUTOFFS))).alias("cut"), "steps") \
-        .withColumn("rejected", F.expr("aggregate(filter(steps, s -> s.step > cut), 0L, (a, s) -> a + s.count)"))
-    number = F.count("*").over(Window.partitionBy())
-    passed = (tests.withColumn("tests", number)
+    steps = [F.least(F.ceil(F.expr(share).cast("double") / top * CUTOFFS), F.lit(CUTOFFS + 1)).alias(name)
+             for name, (share, top) in RULES.items()]  # the first cutoff that lets the document pass
+    good = measures.join(good, "doc_id").select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+                                                (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("tests"), *steps)
+    counts = settled(good.groupBy("stratum", "tests", *RULES).count())  # (CUTOFFS + 1) ^ 4 rows a stratum at most
+
+    # The strictest cutoff of each rule that rejects no more than a level's share of the first half.
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("step")) for name in RULES]))
+    found = (counts.where("not tests").select("stratum", "count", each.alias("s"))
+             .groupBy("stratum", "s.rule", "s.step").agg(F.sum("count").alias("count"))
+             .groupBy("stratum", "rule").agg(F.collect_list(F.struct("step", "count")).alias("steps"))
+             .withColumn("good", F.expr("aggregate(steps, 0L, (a, s) -> a + s.count)"))
+             .withColumn("rejected", F.expr(f"transform(sequence(1, {CUTOFFS + 1}), cut -> "
+                                            "aggregate(filter(steps, s -> s.step > cut), 0L, (a, s) -> a + s.count))"))
+             .withColumn("cuts", F.expr(f"transform(sequence(0, {LEVELS}), level -> 1 + size(filter(rejected, "
+                                        f"r -> r > good * {allowed!r}D * level / {LEVELS})))")))
+    sets = settled(found.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cuts"))).alias("cuts")))
+
+    # How many documents of the second half each set rejects.
+    rejects = " or ".join(f"{name} > cuts['{name}'][level]" for name in RULES)
+    tested = (counts.where("tests").join(sets, "stratum")
+              .select("stratum", "count", F.posexplode(F.expr(f"transform(sequence(0, {LEVELS}), level -> {rejects})"))
+                      .alias("level", "rejects"))
+              .groupBy("stratum", "level").agg(F.sum("count").alias("good"),
+                                               F.sum(F.expr("if(rejects, count, 0)")).alias("rejected"))
+              .withColumn("strata", F.count("*").over(Window.partitionBy()) / (LEVELS + 1))
               .withColumn("passed", (F.col("rejected") <= F.col("good") * allowed)
-                          & (_chance_of_so_few(f"least(rejected, good * {allowed})", "good", allowed)
-                             <= F.lit(error) / F.col("tests"))))
-    return (passed.groupBy("_stratum", "rule", "top")
-            .agg(F.coalesce(F.max(F.when(~F.col("passed"), F.col("cut"))), F.lit(0)).alias("failed"))
-            .where(F.col("failed") < CUTOFFS)
-            .select(F.col("_stratum").alias("stratum"), "rule",
-                    ((F.col("failed") + 1) / CUTOFFS * F.col("top")).alias("cutoff")))
+                          & (_chance_of_so_few(f"least(rejected, good * {allowed!r}D)", "good", allowed)
+                             <= F.lit(error) / F.col("strata"))))
+    passed = (tested.groupBy("stratum")
+              .agg(F.coalesce(F.min(F.when(~F.col("passed"), F.col("level"))), F.lit(LEVELS + 1)).alias("failed"))
+              .where("failed > 0"))
+    tops = F.create_map(*[F.lit(v) for name, (_, top) in RULES.items() for v in (name, top)])
+    return (passed.join(sets, "stratum").select("stratum", "failed", F.explode("cuts").alias("rule", "cuts"))
+            .withColumn("cut", F.expr("cuts[failed - 1]")).where(F.col("cut") <= CUTOFFS)
+            .select("stratum", "rule", (F.col("cut") / CUTOFFS * tops[F.col("rule")]).alias("cutoff")))
 
 
 def quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", least_words: int = 50,

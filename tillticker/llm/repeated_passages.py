@@ -25,7 +25,7 @@ from tillticker.llm.tokens import text_blocks
 LENGTH = 400
 ANCHOR_BYTES = 64
 CROWD = 20_000      # different runs at an anchor that one task compares; beyond, strings are counted as rows
-_PLACE_BITS = 28    # texts have less than 2^28 bytes
+_PLACE_BITS = 31    # no text has 2^31 bytes
 
 
 def anchored_runs(texts: pa.Array, length: int, anchor_bytes: int):

@@ -20,6 +20,7 @@ EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 RECORDS_PER_FILE = 5_000
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+PACKED_BYTES = 16 << 10  # given to the unpacker at a time, as it copies what is left after a member
 RECORDS = ("file string, position long, end long, problem string, record_id string, record_type string, "
            "target_uri string, payload_digest string, payload_bytes long, refers_to string, payload binary")
 
@@ -47,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     Of pages whose payloads are equal and have at least ``least_bytes``
     bytes, the one with the smallest page_id is a response; the others are
     revisit records that refer to it and have no payload.  A null html is an
-    empty payload, a null url becomes ``urn:page:<page_id>``.
+    empty payload, a null url becomes ``urn:page:<page_id>``.  Rows that repeat
+    a page_id each give a record.
     """
     def records(batches):
         for batch in batches:
@@ -92,6 +94,18 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     return fields | {"block": block}, head + 8 + int(size)
 
 
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """What the gzip member that begins ``at`` holds and where it ends, if it is whole."""
+    unpacker, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    try:
+        while not unpacker.eof and at < len(data):
+            parts.append(unpacker.decompress(view[at:at + PACKED_BYTES]))
+            at = min(len(data), at + PACKED_BYTES)
+    except zlib.error:
+        return None
+    return (b"".join(parts), at - len(unpacker.unused_data)) if unpacker.eof else None
+
+
 def salvage(data: bytes, gzipped: bool = True):
     """Yields (start, end, fields) for each record of an archive, gzipped or
     plain, and (start, end, None) for each span of bytes that holds no whole
@@ -107,15 +121,11 @@ def salvage(data: bytes, gzipped: bool = True):
     while at < len(data):
         found, end = [], at
         if gzipped and data.startswith(MEMBER, at):
-            unpacker = zlib.decompressobj(31)
-            try:
-                plain = unpacker.decompress(memoryview(data)[at:])
-                if unpacker.eof:
-                    found = [fields for _, _, fields in salvage(plain, gzipped=False)]
-                    if any(found) or not plain:
-                        end = len(data) - len(unpacker.unused_data)
-            except zlib.error:
-                pass
+            if member := _unpacked(data, at):
+                plain, after = member
+                found = [fields for _, _, fields in salvage(plain, gzipped=False)]
+                if any(found) or not plain:
+                    end = after
         elif parsed := _parse(data, at):
             found, end = [parsed[0]], parsed[1]
         if end > at:
@@ -136,7 +146,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     for each span of bytes from ``position`` to ``end`` that was skipped.
 
     A revisit has the digest and the size of the payload it refers to, and no
-    payload of its own.
+    payload of its own.  Spark reads each archive as one row, so a file has to
+    be smaller than 2 GB; larger ones stop the job with an error.
     """
     def read(batches):
         names = [f.split()[0] for f in RECORDS.split(", ")]
