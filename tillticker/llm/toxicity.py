@@ -21,6 +21,9 @@ BITS = 20                      # n-grams are told apart by this many bits of the
 LABELLED = {1: 5_000, 0: 8_000}  # most labelled documents to learn from, by label
 LEAST_DOCUMENTS = 4            # in which an n-gram must occur to be a feature
 LEAST_ERRORS = 3               # standard errors by which a feature's log-count ratio differs from 0
+TEXT_BYTES = 1 << 18           # of text whose n-grams are taken at a time
+FITTED_TOGETHER = 1 << 20      # n-grams of labelled documents that a step of the fit looks at
+LEAST_STEPS, LEAST_ROUNDS = 150, 8  # of the fit, and how often it looks at each document
 EMPTY_SHARE = 0.05             # weight of an empty text, which counts as harmless, among all examples
 
 
@@ -54,24 +57,28 @@ def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << BITS) - 1), keys >> BITS
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, ratios: np.ndarray,
-         steps: int = 150) -> np.ndarray:
-    """Weights of all hashed n-grams, and the intercept at the end.  ``rows`` has
-    the n-grams with a ratio that each document holds."""
+def _fit(grams: np.ndarray, sizes: np.ndarray, labels: np.ndarray, importance: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Weights of all hashed n-grams, and the intercept at the end.  ``grams`` has
+    the n-grams with a ratio of one document after another, in random order of
+    documents, and ``sizes`` how many each document holds."""
     features = np.flatnonzero(ratios)
-    place = np.zeros(len(ratios), np.int64)
+    place = np.zeros(len(ratios), np.int32)
     place[features] = np.arange(len(features))
-    rows = [*rows, np.zeros(0, np.int64)]
-    labels, importance = np.append(labels, 0), np.append(importance, EMPTY_SHARE * importance.sum())
-    at, owner = place[np.concatenate(rows)], np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    scale = ratios[features]
-    weights, bias = np.zeros(len(features)), 0.0
+    grams, scale = place[grams], ratios[features]
+    ends = np.cumsum(sizes)
+    cuts = [0, *np.flatnonzero(np.diff(ends // FITTED_TOGETHER)).tolist(), len(sizes)]
+    parts = [(slice(a, b), slice(ends[a] - sizes[a], ends[b - 1])) for a, b in zip(cuts, cuts[1:]) if a < b]
+    rounds = max(LEAST_ROUNDS, -(-LEAST_STEPS // len(parts)))
+    weights, bias, step = np.zeros(len(features)), 0.0, 0
     moment, speed = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-    for step in range(1, steps + 1):  # Adam on the mean log loss with a small ridge
-        total = np.bincount(owner, (weights * scale)[at], minlength=len(rows)) + bias
-        error = importance * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels)
-        slope = np.bincount(at, error[owner], minlength=len(features)) * scale / importance.sum() + 1e-4 * weights
-        slope = np.append(slope, error.sum() / importance.sum())
+    for rows, places in parts * rounds:  # Adam on the mean log loss with a small ridge
+        step += 1
+        at, owner = grams[places], np.repeat(np.arange(rows.stop - rows.start), sizes[rows])
+        total = np.bincount(owner, (weights * scale)[at], minlength=rows.stop - rows.start) + bias
+        share = importance[rows] / importance[rows].sum()
+        error = share * (_chance(total) - labels[rows])
+        slope = np.bincount(at, error[owner], minlength=len(features)) * scale + 1e-4 * weights
+        slope = np.append(slope, error.sum() + EMPTY_SHARE * _chance(bias))
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope ** 2
         change = 0.03 * (moment / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
@@ -80,6 +87,10 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, importance: np.ndarray, rat
     return model
 
 
+def _chance(total):
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
 def log_count_ratios(texts: DataFrame) -> np.ndarray:
     """The naive Bayes ratio of each hashed n-gram over ``texts`` (text, toxic),
     0 for n-grams that are rare or whose ratio may be chance."""
@@ -87,7 +98,7 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
         found = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
-            for at, n in text_blocks(batch.column("text"), 1 << 20):
+            for at, n in text_blocks(batch.column("text"), TEXT_BYTES):
                 grams, owner = _distinct_grams(batch.column("text").slice(at, n))
                 found += np.bincount(grams + (toxic[at:at + n][owner] << BITS), minlength=2 << BITS).reshape(2, -1)
         grams = np.flatnonzero(found.any(axis=0))
@@ -133,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, most: dict[int, int] | None = None
 
     def features(batches):
         for batch in batches:
-            for at, n in text_blocks(batch.column("text"), 1 << 20):
+            for at, n in text_blocks(batch.column("text"), TEXT_BYTES):
                 grams, owner = _distinct_grams(batch.column("text").slice(at, n))
                 known = ratios[grams] != 0
                 bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[known], minlength=n))]).astype(np.int32)
@@ -143,14 +154,15 @@ def train(docs: DataFrame, labels: DataFrame, most: dict[int, int] | None = None
     def learn(batches):
         tables = list(batches)
         if tables:
-            rows = pa.Table.from_batches(tables).sort_by("doc_id").combine_chunks()
+            rows = pa.Table.from_batches(tables).combine_chunks()
             marks = rows["toxic"].to_numpy()
-            grams = [np.asarray(g, np.int64) for g in rows["grams"].to_pylist()]
-            yield pa.record_batch({"model": pa.array([_fit(grams, marks, np.where(marks == 1, weight[1], weight[0]),
-                                                           ratios).tobytes()], pa.binary())})
+            grams = rows["grams"].chunk(0)
+            fitted = _fit(grams.flatten().to_numpy(), np.diff(grams.offsets.to_numpy()), marks,
+                          np.where(marks == 1, weight[1], weight[0]), ratios)
+            yield pa.record_batch({"model": pa.array([fitted.tobytes()], pa.binary())})
 
     found = (texts.mapInArrow(features, "doc_id long, toxic int, grams array<int>").repartition(1)
-             .mapInArrow(learn, "model binary").collect())
+             .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInArrow(learn, "model binary").collect())
     return np.frombuffer(found[0][0], np.float32) if found else model
 
 
@@ -169,7 +181,7 @@ def toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
             weights = shared.value
             totals = []
             texts = batch.column(batch.num_columns - 1)
-            for at, n in text_blocks(texts, 1 << 20):
+            for at, n in text_blocks(texts, TEXT_BYTES):
                 hashes, owner = _grams(texts.slice(at, n))
                 telling = weights[hashes] != 0
                 keys = distinct((owner[telling].astype(np.int64) << BITS) | hashes[telling])
