@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillticker.functions.times import epoch_bucket_start, trade_time
 from tillticker.functions.times import epoch_bucket
-from tillticker.operators import aggregates, analytics, asof, history, tables, windows
+from tillticker.operators import aggregates, analytics, asof, history, lateness, tables, windows
 from tillticker.schemas import ARRIVAL_ORDER
 from tillticker.sources.logs import read_log
 
@@ -251,6 +251,15 @@ def as_of_news_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                          news_report(news_col="asof_headline").alias("report"))
 
 
+def late_trades(spark: SparkSession, source_dir: str, lateness_seconds: int = 86_400) -> DataFrame:
+    """Trades that arrive more than ``lateness_seconds`` after a later one, with the
+    window that a count without them misses them in."""
+    rows = trades(spark, source_dir).select(*ARRIVAL_ORDER, trade_time().alias("event_time"))
+    return lateness.late_records(rows, lateness_seconds).select(
+        "record_offset", "event_time", "latest_before",
+        epoch_bucket_start("event_time", windows.TRADE_WINDOW_SECONDS).alias("window_start"))
+
+
 # ------------------------------------------------------------ performance
 
 def moving_averages(spark: SparkSession, source_dir: str) -> DataFrame:

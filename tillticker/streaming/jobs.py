@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -297,6 +297,17 @@ def session_counts_stream(trades: DataFrame, out_path: str, checkpoint: str,
     return start_files(sessions, out_path, checkpoint, trigger=trigger)
 
 
+def session_counts_so_far(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """All sessions of a stopped query: those it closed and wrote, and those still
+    open in its state, which more trades may extend once it goes on."""
+    state = spark.read.format("statestore").load(checkpoint)
+    start, end, count = state.schema["value"].dataType.names[-3:]  # in the order of the aggregates
+    still_open = state.select(*[F.col("value")[c].alias(c) for c in SUMMARY_KEY],
+                              F.col("value")[start].alias("session_start"), F.col("value")[end].alias("session_end"),
+                              F.col("value")[count].alias("summaryCount"))
+    return spark.read.schema(still_open.schema).parquet(out_path).unionByName(still_open)
+
+
 # ----------------------------------------------------------- purchase pairs
 
 def purchase_pairs_stream(purchases: DataFrame, out_path: str, checkpoint: str,
