@@ -26,8 +26,7 @@ from tillticker.llm.tokens import text_blocks
 CENTRES = 4
 SKETCH_BITS = 512
 LARGE, LARGE_BITS = 512, 4096  # sets of so many shingles have a second, finer sketch
-FREQUENT = 100_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
-FREQUENT_SHARE = 1 / 2000
+FREQUENT = 200_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
 _BUNDLE = 2_000_000      # shingles counted at a time in a task
 
 
@@ -52,20 +51,20 @@ def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
     """The most frequent shingles of the corpus, sorted, and how many documents
     have them: at most FREQUENT, from counts over all documents."""
     def count(batches):
-        held, size, docs = [], 0, 0
+        held, size = [], 0
 
         def often():
             every = np.sort(np.concatenate(held))
             edges = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1], [True]]))
             values, counts = every[edges[:-1]], np.diff(edges)
-            often = counts >= max(4, docs * FREQUENT_SHARE)
+            often = counts > 1
             return pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
 
         for _, sets in _sets(batches, words):
-            held, size, docs = held + sets, size + sum(map(len, sets)), docs + len(sets)
+            held, size = held + sets, size + sum(map(len, sets))
             if size > _BUNDLE:
                 yield often()
-                held, size, docs = [], 0, 0
+                held, size = [], 0
         if held:
             yield often()
 
