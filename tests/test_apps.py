@@ -1,15 +1,16 @@
 """Each feed application runs over the smallest tables and writes its outputs."""
 
 import os
+import pathlib
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from tillticker import apps
-from tillticker.plans import market, retail
+from tillticker.plans import market, retail, topics
 from tillticker.sources.logs import read_log
-from tillticker.streaming import snapshots
+from tillticker.streaming import changes, snapshots
 
 FEEDS = ["ticker_table_feed", "industry_leaderboard_feed", "trade_news_feed", "stock_alert_feed",
          "currency_routing_feed", "family_names_feed", "uppercase_feed", "masked_purchase_feed",
@@ -30,14 +31,28 @@ def test_masked_purchases_never_show_a_card(spark, small_dir, scratch):
     assert cards.where(F.regexp_replace("c", r"-[^-]*$", "").rlike("[0-9]")).count() == 0
 
 
+@pytest.mark.parametrize("feed", [f for f in FEEDS if f != "purchase_ingest"])
+def test_every_record_has_its_line(spark, small_dir, scratch, feed):
+    apps.run_batch(spark, feed, small_dir, scratch)
+    lines = {p.name: spark.read.parquet(str(p)) for p in pathlib.Path(scratch, "lines").iterdir()}
+    assert sum(df.where("line is not null").count() for df in lines.values()) > 0
+    assert all(df.where("line is null").isEmpty() for df in lines.values())
+    log = {"masked_purchase_feed": "purchase_log", "rewards_feed": "purchase_log", "ticker_table_feed": "ticker_updates",
+           "currency_routing_feed": "beer_orders"}.get(feed)
+    if log:
+        count = read_log(spark, small_dir, log).count()
+        whole = {k: df.count() for k, df in lines.items() if k != "StocksTable"}
+        assert sum(whole.values()) == count * (2 if feed == "rewards_feed" else 1)
+
+
 def stream_in_two_runs(spark, feed, source, scratch, *tables):
     """Streams the first half of the logs, stops, and resumes with the rest."""
+    middle = read_log(spark, source, tables[0]).select(F.median(F.unix_micros("record_ts"))).first()[0]
     for second in (False, True):
         for table in tables:
             rows = read_log(spark, source, table)
-            middle = rows.agg(F.median("record_offset")).first()[0]
             folder = f"{scratch}/landing/{table}"
-            rows.where((F.col("record_offset") > middle) == F.lit(second)).coalesce(1).write.mode("append").parquet(folder)
+            rows.where((F.unix_micros("record_ts") > middle) == F.lit(second)).coalesce(1).write.mode("append").parquet(folder)
         landing = f"{scratch}/landing" if len(tables) > 1 else folder
         for query in apps.start_stream(spark, feed, landing, f"{scratch}/out", f"{scratch}/checkpoint",
                                        {"availableNow": True}):
@@ -59,10 +74,11 @@ def test_streamed_leaderboard_text(spark, small_dir, scratch):
 
 def test_streamed_ticker_table_and_changes(spark, small_dir, scratch):
     out = stream_in_two_runs(spark, "ticker_table_feed", small_dir, scratch, "ticker_updates")
-    changes = spark.read.parquet(f"{out}/changes")
-    last = changes.groupBy("record_key").agg(F.max_by(F.struct("price", "symbol", "deleted"), "batch").alias("c"))
-    same(last.where("not c.deleted").select("record_key", "c.price", "c.symbol"),
+    same(changes.ticker_changes(spark, f"{out}/changes", f"{scratch}/checkpoint/changes").drop("line"),
+         market.ticker_changelog(spark, small_dir))
+    same(snapshots.read_latest(spark, f"{out}/table", market.ticker_table_feed(spark, small_dir).schema),
          market.ticker_table_feed(spark, small_dir))
+    assert spark.read.text(f"{out}/lines").count() == market.ticks(spark, small_dir).count()
 
 
 def test_streamed_rewards_write_three_outputs(spark, small_dir, scratch):
@@ -74,7 +90,7 @@ def test_streamed_rewards_write_three_outputs(spark, small_dir, scratch):
     same(trx.select("record_offset", "customerId", "creditCardNumber"), purchases)
     files = trx.select("batch", "customerId", F.input_file_name().alias("file")).distinct()
     assert files.count() == files.select("batch", "customerId").distinct().count()
-    assert spark.read.text(f"{out}/purchases").count() == purchases.count()
+    assert spark.read.parquet(f"{out}/purchases").where("line is not null").count() == purchases.count()
 
 
 def test_streamed_retail_fan_out(spark, small_dir, scratch):
@@ -84,12 +100,26 @@ def test_streamed_retail_fan_out(spark, small_dir, scratch):
 
 def test_streamed_trade_news(spark, small_dir, scratch):
     out = stream_in_two_runs(spark, "trade_news_feed", small_dir, scratch, "trade_log", "news_items")
-    updates = spark.read.parquet(f"{out}/trade_news")
-    latest = updates.where(F.col("update_batch") == updates.agg(F.max("update_batch")).first()[0])
-    headlines = market.latest_news(spark, small_dir).select(F.col("record_key").alias("industry"), "headline")
-    joined = latest.join(headlines, "industry", "left")
-    assert joined.count() > 0
-    assert joined.where(~F.col("news").eqNullSafe(F.col("headline"))).count() == 0
+    now, expected = (set(map(tuple, df.collect())) for df in (
+        changes.news_at_change(spark, out), market.as_of_news_counts(spark, small_dir)))
+    # Trades over a day late are left out, so a few counts are lower.
+    assert len(now & expected) > 0.95 * len(expected)
+    assert spark.read.parquet(f"{out}/updates").where("line is null").isEmpty()
+
+
+@pytest.mark.parametrize("feed, name", [("uppercase_feed", "uppercase"), ("family_names_feed", "names")])
+def test_streamed_text_feeds(spark, small_dir, scratch, feed, name):
+    out = stream_in_two_runs(spark, feed, small_dir, scratch, "text_records")
+    records = topics.text_feeds(read_log(spark, small_dir, "text_records")).where(F.col("feed") == name)
+    same(spark.read.parquet(out), records)
+    batch = {"uppercase": topics.uppercase_feed, "names": topics.family_names_feed}[name](spark, small_dir)
+    same(records.select(batch.columns), batch)
+
+
+def test_streamed_alerts_of_what_has_landed(spark, small_dir, scratch):
+    out = stream_in_two_runs(spark, "stock_alert_feed", small_dir, scratch, "trade_log")
+    expected = market.stock_alert_feed(spark, small_dir).select("record_key", "currentPrice")
+    same(snapshots.read_latest(spark, f"{out}/alerts", expected.schema), expected)
 
 
 def test_saved_positions_reach_the_scan(spark, small_dir):

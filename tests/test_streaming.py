@@ -3,6 +3,7 @@ their batch forms."""
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tillticker.operators import aggregates
@@ -127,3 +128,35 @@ def test_read_lines_splits_at_first_colon(spark, scratch):
         f.write('energy:"Oil: up" today\nnokey\n:empty key\n')
     got = [(r["record_key"], r["value"]) for r in read_lines(spark, path, keyed=True).orderBy("line_order").collect()]
     assert got == [("energy", '"Oil: up" today'), (None, "nokey"), ("", "empty key")]
+
+
+class TickState:
+    """What the state store gives a key's function, kept in memory."""
+
+    def __init__(self):
+        self.get, self.exists, self.hasTimedOut, self.timeout = None, False, False, None
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def setTimeoutDuration(self, duration):
+        self.timeout = duration
+
+
+def test_a_slow_batch_loses_no_alert_tick():
+    state = TickState()
+
+    def call(now, prices=(), started=0):
+        state.hasTimedOut = not prices
+        rows = pd.DataFrame({"record_ts": [BASE] * len(prices), "record_partition": 0,
+                             "record_offset": range(len(prices)), "sharePrice": prices, "shares": 1})
+        out = pd.concat([pd.DataFrame(columns=["tick", "currentPrice"]),
+                         *jobs.alerts_due(("A",), [rows], state, now, started, 10, 0.02)])
+        return [(int(t.value // 1_000_000), p) for t, p in zip(out["tick"], out["currentPrice"])]
+
+    assert call(3, [1.0] * 20 + [2.0]) == [] and state.timeout == 7
+    assert call(34, [1.0]) == [(10, 2.0), (20, 2.0), (30, 2.0)]  # before the new trade counts
+    assert call(41) == []  # the price fell back
+    assert call(45, [3.0]) == [] and state.timeout == 5
+    assert call(50) == [(50, 3.0)] and state.timeout == 10
+    assert call(95, started=73) == [(80, 3.0), (90, 3.0)]  # nothing ran until 73

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillticker.functions.lines import printed
 from tillticker.functions.text import mask_card
 from tillticker.functions.times import epoch_millis, to_millis
 from tillticker.operators import joins, routing, sequences
@@ -187,7 +188,7 @@ def fan_out_rows(df: DataFrame) -> DataFrame:
     feeds.  Beside the purchase columns each row carries the payload
     columns of its output: ``item``, ``date``, ``amount`` for patterns and
     the reward columns for rewards (null elsewhere), and the 64-bit time
-    key on expensive purchases."""
+    key on expensive purchases.  Patterns and rewards carry no card."""
     m = masked(df)
     branch = routing.department_branch()
     outs = F.array_compact(F.array(
@@ -196,7 +197,8 @@ def fan_out_rows(df: DataFrame) -> DataFrame:
         branch))
     exploded = m.select("*", F.explode(outs).alias("output"))
     is_ = lambda name: F.col("output") == F.lit(name)
-    return exploded.select(
+    no_card = F.when(~F.col("output").isin("patterns", "rewards"), F.col("creditCardNumber"))
+    return exploded.withColumn("creditCardNumber", no_card).select(
         "*",
         F.when(is_("expensive_purchases"), epoch_millis("purchaseDate")).alias("record_key"),
         F.when(is_("patterns"), F.col("itemPurchased")).alias("item"),
@@ -208,6 +210,15 @@ def fan_out_rows(df: DataFrame) -> DataFrame:
         F.when(is_("rewards"), F.lit(0)).alias("daysFromLastPurchase"))
 
 
+def fan_out_line() -> Column:
+    """The line printed for a row of ``fan_out_rows``: its output's label and record."""
+    payload = dict.fromkeys(FAN_OUT_OUTPUTS, PURCHASE_COLUMNS) | {
+        "patterns": ["zipCode", "item", "date", "amount"],
+        "rewards": ["customerId", "purchaseTotal", "rewardsPoints", "totalRewardPoints", "daysFromLastPurchase"]}
+    return F.coalesce(*[F.when(F.col("output") == name, printed(name, "record_key", columns))
+                        for name, columns in payload.items()]).alias("line")
+
+
 def retail_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which outputs each masked purchase feeds, with its output key."""
     return fan_out_rows(purchases(spark, source_dir)).select("output", "record_offset", "record_key")

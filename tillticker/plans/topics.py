@@ -26,9 +26,10 @@ def fail_on_invalid_time(df: DataFrame, ts="record_ts", offset="record_offset")
     """``df``, or a job failure naming the record when a broker time lies
     before 1970-01-01 UTC.  The check is a filter, so it runs whatever
     columns are read."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
     bad = ~is_valid_time(ts)
     message = F.concat(F.lit("invalid record time at record_offset "),
-                       F.col(offset).cast("string"), F.lit(": "), F.col(ts).cast("string"))
+                       F.col(offset).cast("string"), F.lit(": "), ts.cast("string"))
     return df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
@@ -45,6 +46,20 @@ def family_names_feed(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_offset", with_length("value").alias("value"))
 
 
+def text_feeds(records: DataFrame) -> DataFrame:
+    """The shouting feed (``uppercase``) and the family-name feed (``names``) from one
+    pass over a table or stream of text records, each record with its printed line."""
+    shouted = F.col("topic") == "shouts"
+    both = records.where(F.col("topic").isin("shouts", "family_names"))
+    checked = fail_on_invalid_time(both, F.when(shouted, F.col("record_ts")))
+    value = F.when(shouted, shout("value")).otherwise(with_length("value"))
+    line = F.when(shouted, labelled_line(SHOUT_LABEL, "record_key", "value")).otherwise(
+        tap_line(FAMILY_PRINTER, "record_key", "value"))
+    feed = F.when(shouted, "uppercase").otherwise("names")
+    return (checked.select("record_offset", "topic", feed.alias("feed"), "record_key", value.alias("value"))
+            .select("record_offset", "feed", "record_key", "value", line.alias("line")))
+
+
 def labelled_print_lines(spark: SparkSession, source_dir: str, topic: str = "shouts",
                          label: str = SHOUT_LABEL) -> DataFrame:
     """Console lines '[label]: key, value' of one topic's records."""

@@ -176,7 +176,7 @@ def news_at_change_stream(trades: DataFrame, news: DataFrame, out_root: str, che
                                   "record_key", ["headline"])
         (looked.select(*SUMMARY_KEY, "window_start", "summaryCount", F.col("asof_headline").alias("news"),
                        news_report(news_col="asof_headline").alias("report"), F.lit(batch_id).alias("update_batch"))
-         .write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}"))
+         .select("*", labelled_line("with-news", "industry", "report").alias("line")).write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}"))
         latest = history.groupBy("record_key").agg(F.max_by(F.struct(*ARRIVAL_ORDER, "headline"), tables.arrival()).alias("item"))
         snapshots.write_version(latest.select("record_key", "item.*"), known, batch_id)
 

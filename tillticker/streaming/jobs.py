@@ -10,21 +10,25 @@ pandas code; only the small per-key state is carried between batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillticker.functions.lines import printed
 from tillticker.functions.times import is_valid_time, to_millis, trade_time
 from tillticker.operators import aggregates, joins, routing, tables
-from tillticker.operators.analytics import LOOKBACK
-from tillticker.plans import ingest
+from tillticker.operators.analytics import LOOKBACK, alerting
+from tillticker.plans import ingest, topics
+from tillticker.plans.beer import ROUTE_LABELS
 from tillticker.plans.market import SUMMARY_KEY
-from tillticker.plans.retail import coffee_electronics, masked, reward_columns, write_colocated
+from tillticker.plans.retail import (coffee_electronics, fan_out_line, fan_out_rows, masked, reward_columns,
+                                     write_colocated)
 from tillticker.schemas import ARRIVAL_ORDER, PURCHASE_COLUMNS
 from tillticker.sources.json_codec import to_json_object
 from tillticker.streaming import snapshots
@@ -57,12 +61,12 @@ def volume_by_symbol_stream(trades: DataFrame, out_root: str, checkpoint: str,
 
 def top_symbols_stream(trades: DataFrame, totals_root: str, ranking_root: str, checkpoint: str,
                        k: int = 5, trigger: dict | None = None,
-                       leaderboard_root: str | None = None) -> StreamingQuery:
+                       leaderboard_root: str | None = None, updates_root: str | None = None) -> StreamingQuery:
     """The top ``k`` symbols per industry, re-ranked only for industries a
     batch touched.  Every symbol's total is kept (not only the top k), so
     a symbol that fell out returns when it grows again.  With
     ``leaderboard_root`` each batch also publishes the rankings as text, one
-    line per industry."""
+    line per industry; with ``updates_root`` those that it touched, as logged."""
     totals = aggregates.volume_by_symbol(trades)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -87,6 +91,10 @@ def top_symbols_stream(trades: DataFrame, totals_root: str, ranking_root: str, c
         ranking = snapshots.upsert(ranked, batch_id, ranking_root, ["industry"], merge=merge)
         if leaderboard_root:
             snapshots.write_version(aggregates.leaderboard_text(ranking), leaderboard_root, batch_id)
+        if updates_root:
+            updated = aggregates.leaderboard_text(ranking.join(touched, "industry", "left_semi"))
+            (updated.select("*", printed("sales-update", "industry", ["leaderboard"]))
+             .write.mode("overwrite").parquet(f"{updates_root}/batch={batch_id}"))
 
     return start_batches(totals, batch, checkpoint, "update", trigger)
 
@@ -144,22 +152,25 @@ def _running_rewards(key, pdfs, state):
 def running_rewards_stream(purchases: DataFrame, out_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Each purchase with the customer's running reward points; the total
-    per customer is state, so restarts neither repeat nor lose points."""
+    per customer is state, so restarts neither repeat nor lose points.  ``line``
+    is each record's console line."""
     pts = masked(purchases).select(*ARRIVAL_ORDER, "customerId", *reward_columns())
     out = pts.groupBy("customerId").applyInPandasWithState(
         _running_rewards, REWARD_OUT, "total long", "append", GroupStateTimeout.NoTimeout)
-    return start_files(out, out_path, checkpoint, trigger=trigger)
+    line = printed("rewards", "customerId", ["customerId", "purchaseTotal", "rewardsPoints", "totalRewardPoints"])
+    return start_files(out.select("*", line), out_path, checkpoint, trigger=trigger)
 
 
 def masked_purchases_stream(purchases: DataFrame, out_root: str, checkpoint: str, partitions: int = 8,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Masked purchases as JSON lines (``purchases``) and as rows with each
-    customer's purchases in one partition (``customer_trx``).  Both are
+    """Masked purchases as JSON with their console lines (``purchases``) and as rows with
+    each customer's purchases in one partition (``customer_trx``).  Both are
     written under their batch id, so a replayed batch doubles nothing."""
     def batch(df: DataFrame, batch_id: int) -> None:
         m = masked(df)
-        (m.select(to_json_object(PURCHASE_COLUMNS).alias("value"))
-         .write.mode("overwrite").text(f"{out_root}/purchases/batch={batch_id}"))
+        (m.select("record_offset", to_json_object(PURCHASE_COLUMNS).alias("value"),
+                  printed("purchases", None, PURCHASE_COLUMNS))
+         .write.mode("overwrite").parquet(f"{out_root}/purchases/batch={batch_id}"))
         write_colocated(m, f"{out_root}/customer_trx/batch={batch_id}", partitions)
 
     return start_batches(purchases, batch, checkpoint, "append", trigger)
@@ -194,7 +205,8 @@ def currency_routing_stream(sales: DataFrame, out_path: str, checkpoint: str,
     """Beer sales routed by currency; an invalid record time takes the last
     valid one of its source partition, carried as state across batches
     and restarts.  The route is a column, so one file sink writes both
-    outputs as ``route=domestic`` and ``route=international``."""
+    outputs as ``route=domestic`` and ``route=international``; ``line`` is each
+    sale's log line."""
     cols = ["record_offset", "record_partition", "record_ts", "currency", "totalSale", "numberCases",
             "beerType"]
     # Validity is decided in the JVM on the instant itself, so it does not
@@ -204,7 +216,10 @@ def currency_routing_stream(sales: DataFrame, out_path: str, checkpoint: str,
         _carry_valid_time, ROUTED_OUT, "last_valid timestamp", "append", GroupStateTimeout.NoTimeout)
     routed = timed.select("record_offset", "event_time", *routing.currency_route(),
                           "numberCases", "beerType")
-    return start_files(routed, out_path, checkpoint, trigger=trigger, partition_by=["route"])
+    line = F.coalesce(*[F.when(F.col("route") == route, printed(
+        label, None, ["currency", "totalSale", "numberCases", "beerType"], tap=True))
+        for route, label in ROUTE_LABELS.items()])
+    return start_files(routed.withColumn("line", line), out_path, checkpoint, trigger=trigger, partition_by=["route"])
 
 
 # ------------------------------------------------------- performance snapshot
@@ -253,10 +268,14 @@ def performance_state(trades: DataFrame) -> DataFrame:
 
 
 def performance_snapshot_stream(trades: DataFrame, out_root: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
-    """Per-key trade statistics, upserted into a versioned snapshot."""
+                                trigger: dict | None = None, alerts_root: str | None = None) -> StreamingQuery:
+    """Per-key trade statistics, upserted into a versioned snapshot.  With
+    ``alerts_root`` each batch also writes the keys that alert after it."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(df, batch_id, out_root, ["record_key"])
+        current = snapshots.upsert(df, batch_id, out_root, ["record_key"])
+        if alerts_root:
+            alerts = alerting(current)
+            snapshots.write_version(alerts.select("*", _alert_line(alerts.columns)), alerts_root, batch_id)
 
     return start_batches(performance_state(trades), batch, checkpoint, "update", trigger)
 
@@ -314,13 +333,15 @@ def purchase_pairs_stream(purchases: DataFrame, out_path: str, checkpoint: str,
                           lateness: str = "24 hours", trigger: dict | None = None) -> StreamingQuery:
     """Coffee / electronics pairs within twenty minutes on the live stream.
     Both sides carry a watermark of ``lateness`` on purchase time, which
-    bounds the join state; pairs are appended as they are found."""
+    bounds the join state; pairs are appended as they are found, with their
+    console lines."""
     m = masked(purchases).withColumn("purchaseDate", to_millis("purchaseDate")).withWatermark("purchaseDate", lateness)
     pairs = coffee_electronics(m, time=F.col("purchaseDate"))
     out = pairs.select(F.col("c_record_offset").alias("coffee_offset"),
                        F.col("e_record_offset").alias("electronics_offset"),
                        *joins.correlated_purchase())
-    return start_files(out, out_path, checkpoint, trigger=trigger)
+    line = printed("joined", "customerId", out.columns[2:])
+    return start_files(out.select("*", line), out_path, checkpoint, trigger=trigger)
 
 
 # ------------------------------------------------------------ raw messages
@@ -357,16 +378,44 @@ ALERT_OUT = ("record_key string, tick timestamp, trades long, currentPrice doubl
 ALERT_STATE = SNAPSHOT_STATE + ", next_tick_ms long"
 
 
-def _alert_rows(key, n, p, v, tick, threshold):
+def _alert_line(columns: Sequence[str]) -> Column:
+    return printed("StockPerformance", "record_key", [c for c in columns if c not in ("record_key", "tick")], tap=True)
+
+
+def _alert_rows(key, n, p, v, ticks_ms, threshold) -> pd.DataFrame:
+    """One row for each tick if the key alerts."""
     ap, pdiff = _stats(p, n)
     av, vdiff = _stats(v, n)
     alert = (pdiff is not None and pdiff >= threshold) or (vdiff is not None and vdiff >= threshold)
-    if not alert:
-        return pd.DataFrame(columns=[c.split()[0] for c in ALERT_OUT.split(", ")])
-    return pd.DataFrame([{"record_key": key, "tick": tick, "trades": n, "currentPrice": float(p[-1]),
-                          "currentShareVolume": int(v[-1]), "currentAveragePrice": ap,
-                          "currentAverageVolume": av, "priceDifferential": pdiff,
-                          "shareDifferential": vdiff}])
+    return pd.DataFrame([{"record_key": key, "tick": pd.Timestamp(tick, unit="ms"), "trades": n,
+                          "currentPrice": float(p[-1]), "currentShareVolume": int(v[-1]), "currentAveragePrice": ap,
+                          "currentAverageVolume": av, "priceDifferential": pdiff, "shareDifferential": vdiff}
+                         for tick in ticks_ms if alert], columns=[c.split()[0] for c in ALERT_OUT.split(", ")])
+
+
+def alerts_due(key, pdfs, state, now_ms: int, started_ms: int, interval_ms: int, threshold: float):
+    """The alerts of a key for every tick up to now, then its new trades.
+
+    Ticks sit on a fixed epoch-aligned schedule, so all keys report the same tick
+    times.  A batch that takes longer than an interval makes a key late, not
+    silent: each tick that has passed is reported, on the state as it was.  Ticks
+    from before the query was started are not.
+    """
+    n, prices, volumes, due = state.get if state.exists else (0, [], [], (now_ms // interval_ms + 1) * interval_ms)
+    due = max(due, -(-started_ms // interval_ms) * interval_ms)
+    p, v = np.asarray(prices, dtype=float), np.asarray(volumes, dtype=float)
+    ticks = range(due, now_ms + 1, interval_ms)
+    if ticks:
+        yield _alert_rows(key[0], int(n), p, v, ticks, threshold)
+    due += len(ticks) * interval_ms
+    if not state.hasTimedOut:
+        pdf = _sorted(pdfs)
+        n += len(pdf)
+        p = np.concatenate([p, pdf["sharePrice"].to_numpy(dtype=float)])[-LOOKBACK - 1:]
+        v = np.concatenate([v, pdf["shares"].to_numpy(dtype=float)])[-LOOKBACK - 1:]
+    state.update((int(n), p.tolist(), v.tolist(), int(due)))
+    # A timeout lasts only until the key's next call, so every call sets it again.
+    state.setTimeoutDuration(max(1, due - now_ms))
 
 
 def alert_ticks(trades: DataFrame, interval_seconds: int = 10, threshold: float = 0.02) -> DataFrame:
@@ -377,103 +426,39 @@ def alert_ticks(trades: DataFrame, interval_seconds: int = 10, threshold: float
     processing-time timeout that is re-armed whenever it fires, so idle
     keys keep alerting; input only updates the state.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout as Timeout
-    interval_ms = int(interval_seconds) * 1000
-
-    empty = [c.split()[0] for c in ALERT_OUT.split(", ")]
+    started_ms, interval_ms = int(time.time() * 1000), int(interval_seconds) * 1000
 
     def call(key, pdfs, state):
-        # A processing-time timeout lasts only until the next call for the
-        # key, so every call re-arms it for the key's next tick; ticks stay
-        # ``interval_seconds`` apart however often trades arrive.
-        import time as _time
-        now_ms = int(_time.time() * 1000)
-        # A busy key is called with new trades before its timeout can fire, so
-        # a tick that has passed is reported first, on the state as it was.
-        if state.hasTimedOut or (state.exists and now_ms >= state.get[3]):
-            n, prices, volumes, next_tick = state.get
-            # The tick that passed: ticks sit on a fixed epoch-aligned
-            # schedule, so every key reports the same tick times.
-            due = (now_ms // interval_ms) * interval_ms
-            next_tick = due + interval_ms
-            state.update((n, prices, volumes, next_tick))
-            state.setTimeoutDuration(max(1, next_tick - now_ms))
-            import datetime as _dt
-            tick = _dt.datetime.fromtimestamp(due / 1000, _dt.timezone.utc).replace(tzinfo=None)
-            yield _alert_rows(key[0], int(n), np.asarray(prices, dtype=float), np.asarray(volumes, dtype=float),
-                              tick, threshold)
-            if state.hasTimedOut:
-                return
-        pdf = _sorted(pdfs)
-        first_tick = (now_ms // interval_ms + 1) * interval_ms
-        n0, prices, volumes, next_tick = state.get if state.exists else (0, [], [], first_tick)
-        p = np.concatenate([np.asarray(prices or [], dtype=float), pdf["sharePrice"].to_numpy(dtype=float)])
-        v = np.concatenate([np.asarray(volumes or [], dtype=float), pdf["shares"].to_numpy(dtype=float)])
-        keep = LOOKBACK + 1
-        state.update((int(n0) + len(pdf), p[-keep:].tolist(), v[-keep:].tolist(), int(next_tick)))
-        state.setTimeoutDuration(max(1, int(next_tick) - now_ms))
-        yield pd.DataFrame(columns=empty)
+        yield from alerts_due(key, pdfs, state, int(time.time() * 1000), started_ms, interval_ms, threshold)
 
     keyed = trades.where(F.col("record_key").isNotNull()).select(*ARRIVAL_ORDER, "record_key",
                                                                   "sharePrice", "shares")
     return keyed.groupBy("record_key").applyInPandasWithState(
-        call, ALERT_OUT, ALERT_STATE, "append", Timeout.ProcessingTimeTimeout)
+        call, ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
 def alert_ticks_stream(trades: DataFrame, out_path: str, checkpoint: str, interval_seconds: int = 10,
                        threshold: float = 0.02) -> StreamingQuery:
-    """Alert rows appended to files under ``out_path``; the trigger runs a
-    micro-batch every ``interval_seconds`` so the timeouts fire on time."""
-    return start_files(alert_ticks(trades, interval_seconds, threshold), out_path, checkpoint,
+    """Alert rows with their log lines, appended to files under ``out_path``; the trigger
+    runs a micro-batch every ``interval_seconds`` so the timeouts fire on time."""
+    alerts = alert_ticks(trades, interval_seconds, threshold)
+    return start_files(alerts.select("*", _alert_line(alerts.columns)), out_path, checkpoint,
                        trigger={"processingTime": f"{int(interval_seconds)} seconds"})
 
 
-# ------------------------------------------------------------ news lookup
-
-def latest_news_stream(news: DataFrame, out_root: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """The news table by industry, merged per batch (a null headline
-    deletes the industry's news)."""
-    value_cols = ["headline", "record_offset"]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        payload = F.struct(F.col("headline").isNull().alias("deleted"), *value_cols)
-        updates = (df.where(F.col("record_key").isNotNull()).groupBy("record_key")
-                   .agg(F.max_by(payload, tables.arrival()).alias("u")).select("record_key", "u.*"))
-        previous = snapshots.read_latest(df.sparkSession, out_root, NEWS_SNAPSHOT, below=batch_id)
-        snapshots.write_version(tables.merge_snapshot(previous, updates, "record_key", value_cols),
-                                out_root, batch_id)
-
-    return start_batches(news, batch, checkpoint, "append", trigger)
-
+# ------------------------------------------------------------- lines and text
 
-NEWS_SNAPSHOT = "record_key string, headline string, record_offset long"
-
-
-def news_lookup_stream(trades: DataFrame, news_root: str, out_root: str, checkpoint: str,
-                       lateness: str = "24 hours", seconds: int = 20_000,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Each windowed count update joined, as it is emitted, with the news
-    table as it stands at that moment (the newest complete version written
-    by ``latest_news_stream``).  Updates land under ``batch=<id>``."""
-    from tillticker.plans.market import news_report
-    rows = (trades.where(F.col("industry").isNotNull())
-            .select("customerId", F.col("symbol").alias("stockTicker"), "industry",
-                    trade_time().alias("event_time")).withWatermark("event_time", lateness))
-    w = F.window("event_time", f"{int(seconds)} seconds")
-    counts = (rows.groupBy(*SUMMARY_KEY, w.alias("window")).agg(F.count(F.lit(1)).alias("summaryCount"))
-              .select(*SUMMARY_KEY, F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "summaryCount"))
+def text_feeds_stream(records: DataFrame, out_path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """The shouting and the family-name feed, each in its own folder (``feed=uppercase``
+    and ``feed=names``), every record with its printed line."""
+    return start_files(topics.text_feeds(records), out_path, checkpoint, trigger=trigger, partition_by=["feed"])
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        news = snapshots.read_latest(df.sparkSession, news_root, NEWS_SNAPSHOT).select(
-            F.col("record_key").alias("industry"), F.col("headline").alias("news"))
-        out = (df.join(news, "industry", "left")
-               .select(*SUMMARY_KEY, "window_start", "window_end", "summaryCount", "news",
-                       news_report().alias("report"), F.lit(batch_id).alias("update_batch")))
-        out.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
 
-    return start_batches(counts, batch, checkpoint, "update", trigger)
+def lines_stream(records: DataFrame, line: Column, out_path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """The printed line of every record of a stream, as text."""
+    return start_files(records.select(line.alias("value")), out_path, checkpoint, fmt="text", trigger=trigger)
 
 
 # ------------------------------------------------------------- retail fan-out
@@ -482,11 +467,10 @@ def retail_fan_out_stream(purchases: DataFrame, out_root: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Six retail outputs from one read of the purchase stream: each batch
     is masked once and written, partitioned by output, under its batch id
-    (a replayed batch rewrites the same folder, so nothing doubles)."""
-    from tillticker.plans.retail import fan_out_rows
-
+    (a replayed batch rewrites the same folder, so nothing doubles).  ``line`` is
+    each record's console line."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        (fan_out_rows(df).write.mode("overwrite").partitionBy("output")
+        (fan_out_rows(df).select("*", fan_out_line()).write.mode("overwrite").partitionBy("output")
          .parquet(f"{out_root}/batch={batch_id}"))
 
     return start_batches(purchases, batch, checkpoint, "append", trigger)
