@@ -120,6 +120,23 @@ def test_retail_fan_out_stream_writes_each_record_once(spark, scratch, small_dir
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_retail_fan_out_stream_keeps_a_writer_open_for_each_output(spark, scratch, small_dir, monkeypatch):
+    from tillticker.plans import retail
+    from tillticker.sources.logs import read_log
+    writers = []
+
+    def rows(df):
+        writers.append(int(df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return retail.fan_out_rows(df)
+
+    monkeypatch.setattr(jobs, "fan_out_rows", rows)
+    read_log(spark, small_dir, "purchase_log").write.parquet(f"{scratch}/landing")
+    run(spark, f"{scratch}/landing", "purchase_log",
+        lambda s: jobs.retail_fan_out_stream(s, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert writers and min(writers) >= len(retail.FAN_OUT_OUTPUTS)  # fewer would have each task sort its rows
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_read_lines_splits_at_first_colon(spark, scratch):
     from tillticker.sources.lines import read_lines
     path = f"{scratch}/news.dat"

@@ -27,8 +27,8 @@ from tillticker.operators.analytics import LOOKBACK, alerting
 from tillticker.plans import ingest, topics
 from tillticker.plans.beer import ROUTE_LABELS
 from tillticker.plans.market import SUMMARY_KEY
-from tillticker.plans.retail import (coffee_electronics, fan_out_line, fan_out_rows, masked, reward_columns,
-                                     write_colocated)
+from tillticker.plans.retail import (FAN_OUT_OUTPUTS, coffee_electronics, fan_out_line, fan_out_rows, masked,
+                                     reward_columns, write_colocated)
 from tillticker.schemas import ARRIVAL_ORDER, PURCHASE_COLUMNS
 from tillticker.sources.json_codec import to_json_object
 from tillticker.streaming import snapshots
@@ -470,6 +470,8 @@ def retail_fan_out_stream(purchases: DataFrame, out_root: str, checkpoint: str,
     (a replayed batch rewrites the same folder, so nothing doubles).  ``line`` is
     each record's console line."""
     def batch(df: DataFrame, batch_id: int) -> None:
+        # A writer open for each output, so that no task sorts its rows by output first.
+        df.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(FAN_OUT_OUTPUTS))
         (fan_out_rows(df).select("*", fan_out_line()).write.mode("overwrite").partitionBy("output")
          .parquet(f"{out_root}/batch={batch_id}"))
 
