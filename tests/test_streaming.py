@@ -83,6 +83,9 @@ def test_running_rewards_keep_totals(spark, scratch):
     run(spark, landing, "purchase_log", start)
     got = {r["record_offset"]: r["totalRewardPoints"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {1: 12, 2: 0, 3: 6, 4: 11, 5: 7}
+    # One total for each customer, as a table that the next batch joins.
+    totals = snapshots.read_latest(spark, f"{scratch}/ckpt/totals", jobs.REWARD_TOTALS)
+    assert {tuple(r) for r in totals.collect()} == {("c1", 11), (None, 7)}
 
 
 def test_late_counts_drop_only_late_rows(spark, scratch):

@@ -59,9 +59,11 @@ def _drop_helpers(df: DataFrame) -> DataFrame:
 
 def running_sum(df: DataFrame, key: str, value: str, out: str,
                 order: Sequence[str] = ARRIVAL_ORDER,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, before: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's records up to and
     including this one, in ``order`` (whose first column is a time).
+    ``before`` holds what some keys had reached earlier: one row for each,
+    with the columns ``key`` and ``out``.
 
     Exact: each record's total is its chunk's starting total plus the
     running sum inside the chunk.  Records with equal times share a chunk,
@@ -72,9 +74,14 @@ def running_sum(df: DataFrame, key: str, value: str, out: str,
         Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_seq_local", F.sum(value).over(local))
     totals = d.groupBy(*PARTS, _CHUNK).agg(F.sum(value).alias("_seq_chunk_sum"))
-    before = Window.partitionBy(*PARTS).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    if before is not None:
+        # A chunk before a key's first one, which no record lies in.
+        totals = totals.unionByName(before.select(
+            F.coalesce(F.col(key).cast("string"), F.lit("")).alias(_KN), F.col(key).isNull().alias(_KNULL),
+            F.lit(-1).cast("long").alias(_CHUNK), F.col(out).alias("_seq_chunk_sum")))
+    earlier = Window.partitionBy(*PARTS).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*PARTS, _CHUNK,
-                           F.coalesce(F.sum("_seq_chunk_sum").over(before), F.lit(0))
+                           F.coalesce(F.sum("_seq_chunk_sum").over(earlier), F.lit(0))
                            .cast("long").alias("_seq_before"))
     joined = d.join(starts, on=[*PARTS, _CHUNK], how="inner")
     return _drop_helpers(joined.withColumn(out, (F.col("_seq_before") + F.col("_seq_local")).cast("long"))

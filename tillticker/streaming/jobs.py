@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillticker.functions.lines import printed
 from tillticker.functions.times import is_valid_time, to_millis, trade_time
-from tillticker.operators import aggregates, joins, routing, tables
+from tillticker.operators import aggregates, joins, routing, sequences, tables
 from tillticker.operators.analytics import LOOKBACK, alerting
 from tillticker.plans import ingest, topics
 from tillticker.plans.beer import ROUTE_LABELS
@@ -135,30 +135,31 @@ def latest_ticker_stream(ticks: DataFrame, out_root: str, checkpoint: str,
 
 # ------------------------------------------------------------ running rewards
 
-REWARD_OUT = ("record_offset long, customerId string, purchaseTotal double, "
-              "rewardsPoints long, totalRewardPoints long")
-
-
-def _running_rewards(key, pdfs, state):
-    total = state.get[0] if state.exists else 0
-    pdf = _sorted(pdfs)
-    running = pdf["rewardsPoints"].astype("int64").cumsum() + int(total)
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame({"record_offset": pdf["record_offset"], "customerId": pdf["customerId"],
-                        "purchaseTotal": pdf["purchaseTotal"], "rewardsPoints": pdf["rewardsPoints"],
-                        "totalRewardPoints": running})
+REWARD_TOTALS = "customerId string, totalRewardPoints long"
 
 
 def running_rewards_stream(purchases: DataFrame, out_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Each purchase with the customer's running reward points; the total
-    per customer is state, so restarts neither repeat nor lose points.  ``line``
-    is each record's console line."""
-    pts = masked(purchases).select(*ARRIVAL_ORDER, "customerId", *reward_columns())
-    out = pts.groupBy("customerId").applyInPandasWithState(
-        _running_rewards, REWARD_OUT, "total long", "append", GroupStateTimeout.NoTimeout)
-    line = printed("rewards", "customerId", ["customerId", "purchaseTotal", "rewardsPoints", "totalRewardPoints"])
-    return start_files(out.select("*", line), out_path, checkpoint, trigger=trigger)
+    """Each purchase with the customer's running reward points.
+
+    The total per customer is kept as a versioned table beside the query's
+    position in ``checkpoint``, and each batch is written under its batch id, so
+    restarts neither repeat nor lose points.  ``line`` is each record's console line.
+    """
+    columns = ["customerId", "purchaseTotal", "rewardsPoints", "totalRewardPoints"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        totals = f"{checkpoint}/totals"
+        before = snapshots.read_latest(df.sparkSession, totals, REWARD_TOTALS, below=batch_id)
+        points = df.select(*ARRIVAL_ORDER, "customerId", *reward_columns())
+        (sequences.running_sum(points, "customerId", "rewardsPoints", "totalRewardPoints", before=before)
+         .select("record_offset", *columns, printed("rewards", "customerId", columns))
+         .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
+        added = points.select("customerId", F.col("rewardsPoints").alias("totalRewardPoints"))
+        snapshots.write_version(before.unionByName(added).groupBy("customerId")
+                                .agg(F.sum("totalRewardPoints").alias("totalRewardPoints")), totals, batch_id)
+
+    return start_batches(masked(purchases), batch, checkpoint, "append", trigger)
 
 
 def masked_purchases_stream(purchases: DataFrame, out_root: str, checkpoint: str, partitions: int = 8,
