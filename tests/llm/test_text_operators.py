@@ -40,6 +40,15 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {n: wanted[n] for n in wanted if any(n in p and p[0] != p[1] for p in pairs)}
 
 
+def test_nodes_look_only_at_sizes_that_another_group_has(spark):
+    columns = "shingle long, node long, size int, place int, component long, largest long"
+    placed = spark.createDataFrame([(1, 10, 100, 0, 10, 10), (1, 11, 101, 0, 10, 10), (1, 20, 102, 0, 20, 10),
+                                    (1, 30, 900, 0, 30, 10), (1, 31, 905, 0, 30, 10)], columns)
+    looks = near_duplicates._look_ups(placed, near_duplicates._taken_steps(placed), 80).collect()
+    # Node 20 may meet 10 and 11; nothing but their own group is near 30 and 31.
+    assert {r.node for r in looks} == {20} and len(looks) <= 2
+
+
 @pytest.mark.parametrize("centres", [4, 1])
 def test_near_duplicates_match_all_pairs(frame, centres):
     rng = random.Random(1)

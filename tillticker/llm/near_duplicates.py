@@ -28,6 +28,7 @@ SKETCH_BITS = 512
 LARGE, LARGE_BITS = 512, 4096  # sets of so many shingles have a second, finer sketch
 FREQUENT = 200_000       # shingles known to be frequent; the order of all others is arbitrary but the same everywhere
 _BUNDLE = 2_000_000      # shingles counted at a time in a task
+_TEXT_BYTES = 1 << 20    # text cut into shingles at a time, which takes many times its size in memory
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -43,7 +44,7 @@ def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> list[int]:
 
 def _sets(batches, words):
     for batch in batches:
-        for at, n in text_blocks(batch.column("text")):
+        for at, n in text_blocks(batch.column("text"), _TEXT_BYTES):
             yield batch.column("doc_id").slice(at, n), shingle_sets(batch.column("text").slice(at, n), words)
 
 
@@ -144,29 +145,47 @@ def _meetings(batches, percent, centres):
         head = [c[last:last + centres + 1].copy() for c in columns]
 
 
+def _size_step(size) -> Column:
+    return F.floor(32 * F.log(size)).cast("int")
+
+
+def _look_ups(placed: DataFrame, taken: DataFrame, percent: int) -> DataFrame:
+    """The steps of size at which each node outside its shingle's largest group looks
+    for others: those that its own size and place allow and that another group has taken."""
+    size, place, step = F.col("size"), F.col("place"), F.col("step")
+    least, most = percent * size / 100, (100 * size - (100 + percent) * place) / percent
+    elsewhere = (F.col("one") != F.col("component")) | (F.col("other") != F.col("component"))
+    return (placed.where((F.col("component") != F.col("largest")) & (least <= most)).join(taken, "shingle")
+            .where(step.between(_size_step(least), _size_step(most)) & elsewhere).drop("one", "other"))
+
+
+def _taken_steps(placed: DataFrame) -> DataFrame:
+    """The steps of size that each shingle's nodes have, with two of the groups there if there are more than one."""
+    return (placed.groupBy("shingle", _size_step(F.col("size")).alias("step"))
+            .agg(F.min("component").alias("one"), F.max("component").alias("other")))
+
+
 def _apart(crowded: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes in different groups that meet at a crowded
     shingle and may link there.
 
     One of the two is outside the shingle's largest group, so only such nodes
-    look for others, and only among the sizes that their own place allows.
-    Sketches rule out most pairs whose sets differ too much elsewhere.
+    look for others, and only among the sizes that their own place allows and
+    at which another group has nodes.  Sketches rule out most pairs whose sets
+    differ too much elsewhere.
     """
-    step = lambda size: F.floor(32 * F.log(size)).cast("int")
     placed = settled(crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     largest = (placed.groupBy("shingle", "component").count().groupBy("shingle")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
     size, place = F.col("size"), F.col("place")
-    least, most = percent * size / 100, (100 * size - (100 + percent) * place) / percent
+    taken = _taken_steps(placed)
     placed = placed.join(largest, "shingle").join(sketches, "node")
-    seeking = (placed.where((F.col("component") != F.col("largest")) & (least <= most))
-               .withColumn("step", F.explode(F.sequence(step(least), step(most)))))
-    others = placed.select("shingle", step(size).alias("step"),
+    others = placed.select("shingle", _size_step(size).alias("step"),
                            *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component", "sketch")])
     differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
                   for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return (seeking.join(others, ["shingle", "step"])
+    return (_look_ups(placed, taken, percent).join(others, ["shingle", "step"])
             .where((F.col("component") != F.col("component_b"))
                    & _may_link(size, F.col("size_b"), place, F.col("place_b"), percent)
                    & ((100 + percent) * differ <= (100 - percent) * (size + F.col("size_b"))))
@@ -189,7 +208,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, words: int,
     def verify(batches):
         for batch in batches:
             keep = []
-            for at, n in text_blocks(batch.column("text_a")):
+            for at, n in text_blocks(batch.column("text_a"), _TEXT_BYTES):
                 left, right = (shingle_sets(batch.column(c).slice(at, n), words) for c in ("text_a", "text_b"))
                 for a, b in zip(left, right):
                     shared = len(np.intersect1d(a, b, assume_unique=True))
