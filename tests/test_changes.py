@@ -82,6 +82,9 @@ def test_counts_meet_the_news_of_their_moment(spark, scratch, landed):
         t, n, f"{scratch}/out", f"{scratch}/ckpt", lateness="5 days"))
     same(changes.news_at_change(spark, f"{scratch}/out"),
          market.as_of_news_counts(*as_saved(spark, scratch, trade_log=trades, news_items=news)))
+    # The updates are sorted once, after the shuffle.
+    plan = changes.news_at_change(spark, f"{scratch}/out")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Sort [") == 1
 
 
 def test_every_late_trade_is_set_aside(spark, scratch, landed):

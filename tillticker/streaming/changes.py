@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -185,7 +185,8 @@ def news_at_change_stream(trades: DataFrame, news: DataFrame, out_root: str, che
 
 def news_at_change(spark: SparkSession, out_root: str) -> DataFrame:
     """The counts as they stand: the latest update of each window."""
-    updates = spark.read.parquet(f"{out_root}/updates")
     key = [*SUMMARY_KEY, "window_start"]
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct("summaryCount", "news", "report"), "update_batch").alias("now"))
-    return latest.select(*key, "now.*")
+    updates = spark.read.parquet(f"{out_root}/updates").select(*key, "summaryCount", "news", "report", "update_batch")
+    # A window sorts the updates once; an aggregate of text would sort them before and after the shuffle.
+    newest = F.max("update_batch").over(Window.partitionBy(*key))
+    return updates.withColumn("_newest", newest).where("update_batch = _newest").drop("update_batch", "_newest")
