@@ -91,6 +91,7 @@ def test_streamed_rewards_write_three_outputs(spark, small_dir, scratch):
     files = trx.select("batch", "customerId", F.input_file_name().alias("file")).distinct()
     assert files.count() == files.select("batch", "customerId").distinct().count()
     assert spark.read.parquet(f"{out}/purchases").where("line is not null").count() == purchases.count()
+    same(spark.read.parquet(f"{out}/purchases").select("record_offset", "customerId", "creditCardNumber"), purchases)
 
 
 def test_streamed_retail_fan_out(spark, small_dir, scratch):

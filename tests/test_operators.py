@@ -194,6 +194,21 @@ def test_chunked_running_sum_equals_one_window(spark, chunk_rows):
     assert got == want
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 7, 4096])
+def test_running_sum_goes_on_from_earlier_totals(spark, chunk_rows):
+    rows = [(None if i % 11 == 0 else ("H" if i % 2 else f"c{i % 5}"), i - 40, ts(i // 3), 0, i) for i in range(200)]
+    schema = "k string, v long, record_ts timestamp, record_partition int, record_offset long"
+    whole = sequences.running_sum(spark.createDataFrame(rows, schema), "k", "v", "total", chunk_rows=chunk_rows)
+    before = spark.createDataFrame(rows[:90], schema).groupBy("k").agg(F.sum("v").alias("total"))
+    # A customer that does not come again adds no row.
+    before = before.unionByName(spark.createDataFrame([("gone", 5)], "k string, total long"))
+    rest = sequences.running_sum(spark.createDataFrame(rows[90:], schema), "k", "v", "total",
+                                 chunk_rows=chunk_rows, before=before)
+    assert rest.columns == whole.columns
+    assert sorted(map(tuple, rest.collect()), key=lambda r: r[4]) == sorted(
+        map(tuple, whole.where("record_offset >= 90").collect()), key=lambda r: r[4])
+
+
 def test_carry_forward_invalid_times(spark):
     rows = [(0, 1, -1), (0, 2, 100), (0, 3, -1), (0, 4, 200), (1, 1, -5), (1, 2, 7)]
     df = spark.createDataFrame(rows, "p int, o long, t long")

@@ -24,37 +24,39 @@ from tillticker.schemas import ARRIVAL_ORDER
 # quiet key stays in one; look-back copies stay a small fraction of a chunk.
 DEFAULT_CHUNK_ROWS = 4096
 
-_KN, _KNULL, _CHUNK = "_seq_key", "_seq_key_null", "_seq_chunk"
+_KN, _KNULL, _CHUNK, _SPLIT = "_seq_key", "_seq_key_null", "_seq_chunk", "_seq_split"
 PARTS = [_KN, _KNULL]
 
 
 def _keyed(df: DataFrame, key: str, order: Sequence[str], chunk_rows: int) -> DataFrame:
-    """Add the grouping columns and each row's time chunk within its key.
+    """Add the grouping columns, each row's time chunk within its key, and
+    whether the key has more than one.
 
     Null keys form a group of their own; a (value, is-null) pair keeps the
-    grouping columns non-null so equi-joins can use them directly.  The
-    chunk width of a key is its time span divided by its record count over
-    ``chunk_rows``; the per-key figures come from a map-side combined
-    aggregate, and the join that brings them back is broadcast or, for
-    many keys, split by adaptive execution where a key is skewed.
+    grouping columns non-null so equi-joins can use them directly.  Only keys
+    of over ``chunk_rows`` records are split.  The chunk width of such a key is
+    its time span divided by its record count over ``chunk_rows``.  There is at
+    most one such key for every ``chunk_rows`` records, so their short list is
+    broadcast and the records are shuffled only by key and chunk.
     """
     d = (df.withColumn(_KN, F.coalesce(F.col(key).cast("string"), F.lit("")))
            .withColumn(_KNULL, F.col(key).isNull())
            .withColumn("_seq_us", F.unix_micros(F.col(order[0]))))
-    per_key = (d.groupBy(*PARTS)
-               .agg(F.count(F.lit(1)).alias("_seq_rows"), F.min("_seq_us").alias("_seq_lo"),
-                    F.max("_seq_us").alias("_seq_hi"))
-               .select(*PARTS, "_seq_lo",
-                       F.ceil((F.col("_seq_hi") - F.col("_seq_lo") + 1)
-                              / F.ceil(F.col("_seq_rows") / F.lit(chunk_rows))).alias("_seq_width")))
-    return (d.join(per_key, PARTS, "inner")
-             .withColumn(_CHUNK, F.floor((F.col("_seq_us") - F.col("_seq_lo")) / F.col("_seq_width"))
-                         .cast("long"))
+    busy = (d.groupBy(*PARTS)
+            .agg(F.count(F.lit(1)).alias("_seq_rows"), F.min("_seq_us").alias("_seq_lo"),
+                 F.max("_seq_us").alias("_seq_hi"))
+            .where(F.col("_seq_rows") > chunk_rows)
+            .select(*PARTS, "_seq_lo", F.lit(True).alias(_SPLIT),
+                    F.ceil((F.col("_seq_hi") - F.col("_seq_lo") + 1)
+                           / F.ceil(F.col("_seq_rows") / F.lit(chunk_rows))).alias("_seq_width")))
+    place = F.when(F.col(_SPLIT), F.floor((F.col("_seq_us") - F.col("_seq_lo")) / F.col("_seq_width")))
+    return (d.join(F.broadcast(busy), PARTS, "left")
+             .withColumn(_CHUNK, F.when(F.col("_seq_us").isNotNull(), F.coalesce(place, F.lit(0))).cast("long"))
              .drop("_seq_us", "_seq_lo", "_seq_width"))
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(_KN, _KNULL, _CHUNK)
+    return df.drop(_KN, _KNULL, _CHUNK, _SPLIT)
 
 
 def running_sum(df: DataFrame, key: str, value: str, out: str,
@@ -63,29 +65,27 @@ def running_sum(df: DataFrame, key: str, value: str, out: str,
     """Add ``out``: the sum of ``value`` over the key's records up to and
     including this one, in ``order`` (whose first column is a time).
     ``before`` holds what some keys had reached earlier: one row for each,
-    with the columns ``key`` and ``out``.
+    with the columns ``key`` and ``out``.  Records without a time count
+    before all others and are not returned.
 
     Exact: each record's total is its chunk's starting total plus the
     running sum inside the chunk.  Records with equal times share a chunk,
     so ``order`` stays a total order inside each chunk.
     """
-    d = _keyed(df, key, order, chunk_rows)
+    if before is not None:
+        # What a key had reached is its first record, one without a time.
+        df = df.unionByName(before.select(key, F.col(out).alias(value)), allowMissingColumns=True)
+    d = _keyed(df, key, order, chunk_rows).withColumn(_CHUNK, F.coalesce(_CHUNK, F.lit(0)))
     local = Window.partitionBy(*PARTS, _CHUNK).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_seq_local", F.sum(value).over(local))
-    totals = d.groupBy(*PARTS, _CHUNK).agg(F.sum(value).alias("_seq_chunk_sum"))
-    if before is not None:
-        # A chunk before a key's first one, which no record lies in.
-        totals = totals.unionByName(before.select(
-            F.coalesce(F.col(key).cast("string"), F.lit("")).alias(_KN), F.col(key).isNull().alias(_KNULL),
-            F.lit(-1).cast("long").alias(_CHUNK), F.col(out).alias("_seq_chunk_sum")))
     earlier = Window.partitionBy(*PARTS).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(*PARTS, _CHUNK,
-                           F.coalesce(F.sum("_seq_chunk_sum").over(earlier), F.lit(0))
-                           .cast("long").alias("_seq_before"))
-    joined = d.join(starts, on=[*PARTS, _CHUNK], how="inner")
-    return _drop_helpers(joined.withColumn(out, (F.col("_seq_before") + F.col("_seq_local")).cast("long"))
-                         .drop("_seq_before", "_seq_local"))
+    # Only split keys have chunks with others before them, at most two for every ``chunk_rows`` records.
+    starts = (d.where(_SPLIT).groupBy(*PARTS, _CHUNK).agg(F.sum(value).alias("_seq_chunk_sum"))
+              .select(*PARTS, _CHUNK, F.sum("_seq_chunk_sum").over(earlier).alias("_seq_before")))
+    joined = (d.withColumn("_seq_local", F.sum(value).over(local)).where(F.col(order[0]).isNotNull())
+              .join(F.broadcast(starts), [*PARTS, _CHUNK], "left"))
+    total = F.coalesce("_seq_before", F.lit(0)) + F.col("_seq_local")
+    return _drop_helpers(joined.withColumn(out, total.cast("long")).drop("_seq_before", "_seq_local"))
 
 
 def with_lookback(df: DataFrame, key: str, lookback: int,

@@ -148,10 +148,9 @@ def running_rewards_stream(purchases: DataFrame, out_path: str, checkpoint: str,
     """
     columns = ["customerId", "purchaseTotal", "rewardsPoints", "totalRewardPoints"]
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def batch(points: DataFrame, batch_id: int) -> None:
         totals = f"{checkpoint}/totals"
-        before = snapshots.read_latest(df.sparkSession, totals, REWARD_TOTALS, below=batch_id)
-        points = df.select(*ARRIVAL_ORDER, "customerId", *reward_columns())
+        before = snapshots.read_latest(points.sparkSession, totals, REWARD_TOTALS, below=batch_id)
         (sequences.running_sum(points, "customerId", "rewardsPoints", "totalRewardPoints", before=before)
          .select("record_offset", *columns, printed("rewards", "customerId", columns))
          .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
@@ -159,18 +158,21 @@ def running_rewards_stream(purchases: DataFrame, out_path: str, checkpoint: str,
         snapshots.write_version(before.unionByName(added).groupBy("customerId")
                                 .agg(F.sum("totalRewardPoints").alias("totalRewardPoints")), totals, batch_id)
 
-    return start_batches(masked(purchases), batch, checkpoint, "append", trigger)
+    # Chosen before the batches, so that each reads only these columns.
+    points = masked(purchases).select(*ARRIVAL_ORDER, "customerId", *reward_columns())
+    return start_batches(points, batch, checkpoint, "append", trigger)
 
 
 def masked_purchases_stream(purchases: DataFrame, out_root: str, checkpoint: str, partitions: int = 8,
                             trigger: dict | None = None) -> StreamingQuery:
     """Masked purchases as JSON with their console lines (``purchases``) and as rows with
-    each customer's purchases in one partition (``customer_trx``).  Both are
+    each customer's purchases in one partition (``customer_trx``).  The JSON has its
+    customer and masked card beside it, so that readers need not parse it.  Both are
     written under their batch id, so a replayed batch doubles nothing."""
     def batch(df: DataFrame, batch_id: int) -> None:
         m = masked(df)
-        (m.select("record_offset", to_json_object(PURCHASE_COLUMNS).alias("value"),
-                  printed("purchases", None, PURCHASE_COLUMNS))
+        (m.select("record_offset", "customerId", "creditCardNumber", to_json_object(PURCHASE_COLUMNS).alias("value"))
+         .select("*", printed("purchases", None, ["value"]))
          .write.mode("overwrite").parquet(f"{out_root}/purchases/batch={batch_id}"))
         write_colocated(m, f"{out_root}/customer_trx/batch={batch_id}", partitions)
 
